@@ -146,8 +146,11 @@ def constraint_checks(with_source: DataFrame) -> list[tuple[str, str, Column]]:
     return checks
 
 
-def typed_with_source(stg: DataFrame) -> DataFrame:
-    """Typed rows with non-blank keys, plus ``src_<Column>`` trimmed source text of converted columns."""
+def typed_with_source(stg: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows with non-blank keys, plus ``src_<Column>`` trimmed source text of converted columns.
+
+    ``carry`` names input columns passed through unchanged (such as a row id).
+    """
     sources = {
         "src_RequestID": "unique_key",
         "src_Latitude": "latitude",
@@ -158,6 +161,7 @@ def typed_with_source(stg: DataFrame) -> DataFrame:
     typed = stg.select(
         *[e.alias(n) for n, e in _typed_exprs()],
         *[trim_spaces(c).alias(n) for n, c in sources.items()],
+        *carry,
     )
     return loadable_rows(typed)
 
