@@ -672,3 +672,13 @@ SELECT request_id AS RequestID, agency_code AS AgencyCode, created_date AS Creat
        date_sub('minute', closed_date, created_date)::BIGINT AS MinutesEarly
 FROM servicerequest WHERE closed_date < created_date
 """
+
+JOINED_SAMPLE_SQL = """
+SELECT s.request_id AS RequestID, a.agency_name AS AgencyName, c.problem AS Problem, c.problem_detail AS ProblemDetail,
+       l.borough AS Borough, l.city AS City, s.created_date AS CreatedDate, s.status AS Status
+FROM servicerequest s
+LEFT JOIN agency a ON strip_accents(lower(rtrim(a.agency_code, ' '))) = strip_accents(lower(rtrim(s.agency_code, ' ')))
+LEFT JOIN problemcategory c ON c.category_id = s.category_id
+LEFT JOIN incident_location l ON l.location_id = s.location_id
+ORDER BY s.request_id LIMIT 10
+"""

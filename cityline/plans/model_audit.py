@@ -240,3 +240,18 @@ SELECT s.a AS IncidentAddress, s.c AS City, s.b AS Borough, s.z AS IncidentZip,
 ORDER BY DuplicateCount DESC, IncidentAddress NULLS FIRST, City NULLS FIRST, Borough NULLS FIRST, IncidentZip NULLS FIRST,
          Latitude NULLS FIRST, Longitude NULLS FIRST LIMIT 10
 """
+
+MODEL_INTEGRITY_REPORT_SQL = f"""
+WITH rel AS ({RELATIONSHIP_AUDIT_SQL}), pk AS ({PRIMARY_KEY_AUDIT_SQL}), fk AS ({FOREIGN_KEY_AUDIT_SQL})
+SELECT 'MissingAgency' AS CheckName, MissingAgency AS Value FROM rel
+UNION ALL SELECT 'MissingCategory', MissingCategory FROM rel
+UNION ALL SELECT 'MissingLocation', MissingLocation FROM rel
+UNION ALL SELECT TABLE_NAME || '.' || COLUMN_NAME || ' NullKeys', NullKeys FROM pk
+UNION ALL SELECT TABLE_NAME || '.' || COLUMN_NAME || ' DuplicateKeys', DuplicateKeys FROM pk
+UNION ALL SELECT TABLE_NAME || '.' || COLUMN_NAME || ' OrphanRows', OrphanRows FROM fk
+UNION ALL SELECT 'DuplicateCategoryKeys', COUNT(*)::BIGINT FROM
+  (SELECT 1 FROM problemcategory GROUP BY {_f('problem')}, {_f('problem_detail')} HAVING COUNT(*) > 1)
+UNION ALL SELECT 'DuplicateLocationKeys', COUNT(*)::BIGINT FROM
+  (SELECT 1 FROM incident_location GROUP BY {_f('incident_address')}, {_f('city')}, {_f('borough')}, {_f('incident_zip')},
+   latitude, longitude HAVING COUNT(*) > 1)
+"""
