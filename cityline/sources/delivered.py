@@ -39,7 +39,12 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
 
     ``lines`` has file_name, line_no (1-based), line and arrived_at. The result has
     one row per record: file_name, source_line (where it starts), record (its lines
-    joined with newlines), first_line and arrived_at.
+    joined with newlines) and arrived_at.
+
+    Within each block of ``block_lines`` lines one window pass computes, for both
+    possible quote parities carried in from earlier blocks, where records start.
+    A small per-block table then fixes the real carry and the last record start of
+    earlier blocks, and is joined back once.
     """
     base = lines.select(
         "file_name",
@@ -49,28 +54,35 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
         _quote_parity(F.col("line")).alias("q"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("block"),
     )
-    by_block = Window.partitionBy("file_name").orderBy("block")
-    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
-
-    # Level 1: quote parity carried into each block from the blocks before it.
-    block_parity = base.groupBy("file_name", "block").agg(F.sum("q").alias("bq"))
-    block_parity = block_parity.select(
-        "file_name", "block", F.pmod(F.coalesce(F.sum("bq").over(earlier_blocks), F.lit(0)), F.lit(2)).alias("carry")
-    )
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    marked = base.join(block_parity, ["file_name", "block"]).withColumn(
-        "starts",
-        F.pmod(F.col("carry") + F.coalesce(F.sum("q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)), F.lit(2))
-        == 0,
+    before = F.pmod(F.coalesce(F.sum("q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)), F.lit(2))
+    upto_here = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    marked = base.withColumn("before", before)
+    # s0 / s1: the line starts a record if the carried parity is 0 / 1.
+    marked = marked.withColumn("s0", F.col("before") == 0).withColumn("s1", F.col("before") == 1)
+    marked = marked.withColumn("last0", F.max(F.when(F.col("s0"), F.col("line_no"))).over(upto_here)).withColumn(
+        "last1", F.max(F.when(F.col("s1"), F.col("line_no"))).over(upto_here)
     )
-    marked = marked.withColumn(
-        "start_in_block", F.max(F.when(F.col("starts"), F.col("line_no"))).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    per_block = marked.groupBy("file_name", "block").agg(
+        F.pmod(F.sum("q"), F.lit(2)).alias("bq"),
+        F.max(F.when(F.col("s0"), F.col("line_no"))).alias("b0"),
+        F.max(F.when(F.col("s1"), F.col("line_no"))).alias("b1"),
     )
-    # Level 2: the last record start of earlier blocks, for records that cross a block edge.
-    block_last = marked.groupBy("file_name", "block").agg(F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last"))
-    block_last = block_last.select("file_name", "block", F.max("last").over(earlier_blocks).alias("start_before"))
-    located = marked.join(block_last, ["file_name", "block"]).withColumn(
-        "source_line", F.coalesce("start_in_block", "start_before", F.lit(1)).cast("bigint")
+    # One row per block: the window runs over a file's blocks, not its lines.
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.withColumn("carry", F.pmod(F.coalesce(F.sum("bq").over(earlier), F.lit(0)), F.lit(2)))
+    carried = carried.withColumn("block_last", F.when(F.col("carry") == 0, F.col("b0")).otherwise(F.col("b1")))
+    carried = carried.select("file_name", "block", "carry", F.max("block_last").over(earlier).alias("start_before"))
+    located = marked.join(carried, ["file_name", "block"]).select(
+        "file_name",
+        "line_no",
+        "line",
+        "arrived_at",
+        F.coalesce(
+            F.when(F.col("carry") == 0, F.col("last0")).otherwise(F.col("last1")), F.col("start_before"), F.lit(1)
+        )
+        .cast("bigint")
+        .alias("source_line"),
     )
     records = located.groupBy("file_name", "source_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
@@ -80,7 +92,6 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
         "file_name",
         "source_line",
         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
-        F.col("parts")[0]["line"].alias("first_line"),
         "arrived_at",
     )
 
@@ -91,29 +102,42 @@ def field_count(record: Column) -> Column:
     return (F.lit(1) + F.length(F.regexp_replace(outside, "[^,]", ""))).cast("int")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add field_count, the 30 fields (f0..f29, '' for empty) and the header check per record."""
-    parsed = records.withColumn("field_count", field_count(F.col("record"))).withColumn(
-        "fields", F.from_csv(F.col("record"), _FIELD_SCHEMA.simpleString(), CSV_OPTIONS)
+def _parse(df: DataFrame, text: str) -> DataFrame:
+    return df.withColumn("field_count", field_count(F.col(text))).withColumn(
+        "fields", F.from_csv(F.col(text), _FIELD_SCHEMA.simpleString(), CSV_OPTIONS)
     )
-    header_ok = F.col("field_count") == F.lit(EXPECTED_FIELDS)
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add field_count and the 30 fields (f0..f29; NULL where the record has fewer fields)."""
+    return _parse(records, "record")
+
+
+def header_verdicts(lines: DataFrame) -> DataFrame:
+    """Per file: its first line, that line's field count, and whether it is the expected header."""
+    first = lines.where(F.col("line_no") == F.lit(1)).select("file_name", F.col("line").alias("first_line"))
+    parsed = _parse(first, "first_line")
+    ok = F.col("field_count") == F.lit(EXPECTED_FIELDS)
     for i, name in enumerate(SOURCE_HEADER):
-        header_ok = header_ok & (F.col(f"fields.f{i}") == F.lit(name))
-    return parsed.withColumn("is_header_ok", F.coalesce(header_ok, F.lit(False)))
+        ok = ok & (F.col(f"fields.f{i}") == F.lit(name))
+    return parsed.select(
+        "file_name", "first_line", F.col("field_count").alias("header_fields"), F.coalesce(ok, F.lit(False)).alias("file_ok")
+    )
 
 
 def classify_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Every record with its file's header verdict.
 
-    Columns: file_name, source_line, record, first_line, arrived_at, field_count,
-    fields, is_header (the record at line 1), file_ok (the file's header is right).
+    Columns: file_name, source_line, record, arrived_at, field_count, fields,
+    is_header (the record at line 1), file_ok, first_line and header_fields.
     """
     parsed = parse_records(assemble_records(lines, block_lines))
-    is_header = F.col("source_line") == F.lit(1)
-    verdict = parsed.where(is_header).select("file_name", F.col("is_header_ok").alias("file_ok"))
-    return parsed.join(verdict, "file_name", "left").withColumn("file_ok", F.coalesce("file_ok", F.lit(False))).withColumn(
-        "is_header", is_header
-    )
+    # One row per delivered file.
+    verdicts = header_verdicts(lines)
+    return parsed.join(verdicts, "file_name", "left").select(
+        "*",
+        (F.col("source_line") == F.lit(1)).alias("is_header"),
+    ).withColumn("file_ok", F.coalesce("file_ok", F.lit(False)))
 
 
 def staged_fields(classified: DataFrame) -> DataFrame:
@@ -134,7 +158,7 @@ def rejected_units(classified: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"),
         F.lit(1).cast("bigint").alias("source_line"),
         F.lit("bad_header").alias("Reason"),
-        "field_count",
+        F.col("header_fields").alias("field_count"),
         F.col("first_line").alias("record"),
     )
     bad_count = classified.where(
