@@ -155,3 +155,17 @@ def test_rebuild_equals_batched_load(spark, base, scratch):
     assert inserted.where(F.col("RequestID") == 2).count() == 0
     assert _natural(_model(spark, batched)) == _natural(_model(spark, single))
     assert tuple(batched.progress_frame().first()) == tuple(single.progress_frame().first())
+
+
+@pytest.mark.parametrize("after,size", [("", 1), ("", 7), ("", 999), ("10500000", 2500), ("", 10**9)])
+def test_batch_bound_matches_sorted_keys(spark, after, size):
+    from cityline.plans.loader import batch_bound
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    keys = spark.read.parquet(os.path.join(folder, "request_extract.parquet")).select(
+        F.trim("unique_key").alias("RequestID_Check")
+    )
+    candidates = keys.where(F.col("RequestID_Check") > F.lit(after))
+    ordered = sorted(r[0].encode() for r in candidates.collect())
+    expected = ordered[min(size, len(ordered)) - 1].decode()
+    assert batch_bound(candidates, size) == expected
