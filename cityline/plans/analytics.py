@@ -250,9 +250,15 @@ def month_over_month(spark: SparkSession, tables, year: int = 2020) -> DataFrame
         .groupBy(F.month("created_date").alias("RequestMonth"))
         .agg(F.count(F.lit(1)).alias("TotalRequests"))
     )
-    # At most twelve rows: the previous month is joined by number, never bridged over a gap.
-    prev = monthly.select((F.col("RequestMonth") + 1).alias("RequestMonth"), F.col("TotalRequests").alias("PrevMonthRequests"))
-    joined = monthly.join(prev, "RequestMonth", "left")
+    # At most twelve rows, so one ordered window is cheap; the previous row counts
+    # only when it is the adjacent month, so a gap is never bridged.
+    by_month = Window.orderBy("RequestMonth")
+    joined = monthly.withColumn(
+        "PrevMonthRequests",
+        F.when(
+            F.lag("RequestMonth").over(by_month) == F.col("RequestMonth") - 1, F.lag("TotalRequests").over(by_month)
+        ),
+    )
     change = F.col("TotalRequests") - F.col("PrevMonthRequests")
     return joined.select(
         "RequestMonth",
