@@ -473,6 +473,49 @@ def joined_sample(spark: SparkSession, tables, limit: int = 10) -> DataFrame:
     ).orderBy("RequestID").limit(limit)
 
 
+def busiest_locations(spark: SparkSession, tables, limit: int = 10) -> DataFrame:
+    """The locations with the most requests (a top-k report), with their address and borough.
+
+    Requests are counted per location_id with map-side partial aggregation, so the
+    hottest addresses never gather their rows in one task; only the counts meet
+    the location dimension. Ties are broken by location_id.
+    """
+    t = as_tables(spark, tables)
+    per_location = (
+        t.servicerequest.where(F.col("location_id").isNotNull())
+        .groupBy("location_id")
+        .agg(F.count(F.lit(1)).alias("TotalRequests"))
+    )
+    top = per_location.orderBy(F.desc("TotalRequests"), "location_id").limit(limit)
+    loc = t.incident_location.select("location_id", "incident_address", "borough")
+    return (
+        top.join(loc, "location_id", "left")
+        .select(
+            F.col("location_id").alias("LocationID"),
+            F.col("incident_address").alias("IncidentAddress"),
+            F.col("borough").alias("Borough"),
+            "TotalRequests",
+        )
+        .orderBy(F.desc("TotalRequests"), "LocationID")
+    )
+
+
+def closure_rate_by_month(spark: SparkSession, tables) -> DataFrame:
+    """Per creation month: requests, how many are validly closed, and that share in percent (1 place)."""
+    sr = as_tables(spark, tables).servicerequest
+    valid = F.coalesce(valid_closure("created_date", "closed_date"), F.lit(False))
+    monthly = sr.groupBy(
+        F.year("created_date").alias("RequestYear"), F.month("created_date").alias("RequestMonth")
+    ).agg(F.count(F.lit(1)).alias("TotalRequests"), F.sum(valid.cast("bigint")).alias("ClosedRequests"))
+    return monthly.select(
+        "RequestYear",
+        "RequestMonth",
+        "TotalRequests",
+        "ClosedRequests",
+        round_ratio(F.col("ClosedRequests") * F.lit(100), "TotalRequests", 1).alias("PctClosed"),
+    ).orderBy("RequestYear", "RequestMonth")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Independent statements of the same results in DuckDB's dialect, over views named
 # like the tables. Text folding there is strip_accents(lower(rtrim(x, ' '))), whole
@@ -688,3 +731,19 @@ LEFT JOIN problemcategory c ON c.category_id = s.category_id
 LEFT JOIN incident_location l ON l.location_id = s.location_id
 ORDER BY s.request_id LIMIT 10
 """
+
+BUSIEST_LOCATIONS_SQL = """
+WITH c AS (SELECT location_id, COUNT(*) AS n FROM servicerequest WHERE location_id IS NOT NULL GROUP BY 1
+           ORDER BY n DESC, location_id LIMIT 10)
+SELECT c.location_id AS LocationID, l.incident_address AS IncidentAddress, l.borough AS Borough, c.n::BIGINT AS TotalRequests
+FROM c LEFT JOIN incident_location l ON l.location_id = c.location_id
+"""
+
+CLOSURE_RATE_BY_MONTH_SQL = """
+WITH m AS (SELECT CAST(year(created_date) AS INTEGER) AS RequestYear, CAST(month(created_date) AS INTEGER) AS RequestMonth,
+                  COUNT(*) AS n, SUM(CASE WHEN closed_date >= created_date THEN 1 ELSE 0 END) AS c
+           FROM servicerequest GROUP BY 1, 2)
+SELECT RequestYear, RequestMonth, n::BIGINT AS TotalRequests, c::BIGINT AS ClosedRequests,
+       (((2 * 10 * 100 * c + n) // (2 * n)) / 10.0)::DOUBLE AS PctClosed
+FROM m
+"""
