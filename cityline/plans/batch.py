@@ -28,6 +28,7 @@ from ..functions import (
 from ..operators.grouping import fold_groups
 from ..operators.keys import assign_surrogate_ids, natural_key_match
 from ..schema import CATEGORY_KEY, LENGTH_LIMITS, LOCATION_KEY, RESOLUTION_BYTE_LIMIT, TYPED_COLUMNS
+from ..session import ensure_checkpoint_dir
 from ..sources.catalog import Tables, as_tables
 
 # The one agency name fixed by rule: code DHS always carries this name.
@@ -383,10 +384,16 @@ def _extended_dimensions(t: Tables, batch: DataFrame) -> tuple[DataFrame, DataFr
     return cats, locs
 
 
+def _materialized_batch(spark: SparkSession, t: Tables) -> DataFrame:
+    """The typed batch, checkpointed once because several lookups read it."""
+    ensure_checkpoint_dir(spark)
+    return _batch(t).checkpoint(eager=True)
+
+
 def new_requests(spark: SparkSession, tables) -> DataFrame:
     """Fact rows for the batch's unstored requests, with IDs looked up by natural key."""
     t = as_tables(spark, tables)
-    batch = _batch(t)
+    batch = _materialized_batch(spark, t)
     cats, locs = _extended_dimensions(t, batch)
     return build_fact_rows(batch, cats, locs, t.servicerequest)
 
@@ -394,7 +401,7 @@ def new_requests(spark: SparkSession, tables) -> DataFrame:
 def mapping_count_check(spark: SparkSession, tables) -> DataFrame:
     """Expected against mapped request counts; a difference aborts a batch."""
     t = as_tables(spark, tables)
-    batch = _batch(t)
+    batch = _materialized_batch(spark, t)
     cats, locs = _extended_dimensions(t, batch)
     expected = unstored_requests(batch, t.servicerequest).agg(F.count(F.lit(1)).alias("ExpectedRequests"))
     inserted = build_fact_rows(batch, cats, locs, t.servicerequest).agg(F.count(F.lit(1)).alias("InsertedRequests"))
