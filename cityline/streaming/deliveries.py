@@ -65,14 +65,34 @@ QUALITY_CHECKS = (
 # --------------------------------------------------------------------------- source
 
 
-def read_delivered_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of whole delivered files: file_name, content, arrived_at (the file's modification time)."""
-    reader = spark.readStream.format("text").option("wholetext", True).schema(_FILES_SCHEMA)
+def _has_name_folders(spark: SparkSession, landing_dir: str) -> bool:
+    """Whether the landing folder is laid out as ``file_name=<name>/`` sub-folders."""
+    if not path_exists(spark, landing_dir):
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(landing_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.isDirectory() and st.getPath().getName().startswith("file_name=") for st in fs.listStatus(path))
+
+
+def read_delivered_files(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, by_name_folders: bool | None = None
+) -> DataFrame:
+    """A stream of whole delivered files: file_name, content, arrived_at (the file's modification time).
+
+    ``by_name_folders`` says whether files sit in ``file_name=<name>/`` folders;
+    when None it is detected from the folder as it is when the stream starts.
+    """
+    if by_name_folders is None:
+        by_name_folders = _has_name_folders(spark, landing_dir)
+    schema = _FILES_SCHEMA if by_name_folders else T.StructType([T.StructField("value", T.StringType())])
+    reader = spark.readStream.format("text").option("wholetext", True).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir)
+    name = F.col("file_name") if by_name_folders else F.col("_metadata.file_name")
     return files.select(
-        F.coalesce(F.col("file_name"), F.col("_metadata.file_name")).alias("file_name"),
+        name.alias("file_name"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
     )
