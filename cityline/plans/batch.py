@@ -223,16 +223,28 @@ def find_new_agencies(batch: DataFrame, agency: DataFrame) -> DataFrame:
     return pairs.join(stored, folded(pairs["AgencyCode"]) == folded(stored["agency_code"]), "left_anti")
 
 
-def find_new_members(batch: DataFrame, stored: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Distinct natural-key tuples of the batch that equal no stored tuple (null-safe, folded text)."""
+def find_new_members(batch: DataFrame, stored: DataFrame, columns: dict[str, str], broadcast_batch: bool = False) -> DataFrame:
+    """Distinct natural-key tuples of the batch that equal no stored tuple (null-safe, folded text).
+
+    With ``broadcast_batch`` (for a batch whose distinct tuples are known to be
+    few) the stored dimension is only scanned against a broadcast of the batch's
+    tuples, never shuffled, so the cost per batch does not grow with a shuffle of
+    the whole dimension.
+    """
     keys = list(columns)
     distinct = batch.select(*keys).distinct()
     text_keys = [k for k in keys if k not in ("Latitude", "Longitude")]
     exact_keys = [k for k in keys if k in ("Latitude", "Longitude")]
     tuples = _fold_tuple(distinct, keys, text_keys, exact_keys)
     stored_keys = stored.select(*[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
-    cond = natural_key_match(tuples, stored_keys, keys, {k: f"s_{k}" for k in keys}, exact_keys)
-    return tuples.join(stored_keys, cond, "left_anti").select(*keys)
+    names = {k: f"s_{k}" for k in keys}
+    if not broadcast_batch:
+        cond = natural_key_match(tuples, stored_keys, keys, names, exact_keys)
+        return tuples.join(stored_keys, cond, "left_anti").select(*keys)
+    small = F.broadcast(tuples)
+    matched = stored_keys.join(small, natural_key_match(small, stored_keys, keys, names, exact_keys), "inner")
+    matched = matched.select(*keys).distinct()
+    return tuples.join(matched, [tuples[k].eqNullSafe(matched[k]) for k in keys], "left_anti").select(*keys)
 
 
 def _fold_tuple(df: DataFrame, keys: list[str], text_keys: list[str], exact_keys: list[str]) -> DataFrame:
@@ -243,12 +255,12 @@ def _fold_tuple(df: DataFrame, keys: list[str], text_keys: list[str], exact_keys
     return out.select(*[F.col(f"__shown.{k}").alias(k) for k in keys])
 
 
-def find_new_categories(batch: DataFrame, problemcategory: DataFrame) -> DataFrame:
-    return find_new_members(batch, problemcategory, CATEGORY_COLUMNS)
+def find_new_categories(batch: DataFrame, problemcategory: DataFrame, broadcast_batch: bool = False) -> DataFrame:
+    return find_new_members(batch, problemcategory, CATEGORY_COLUMNS, broadcast_batch)
 
 
-def find_new_locations(batch: DataFrame, incident_location: DataFrame) -> DataFrame:
-    return find_new_members(batch, incident_location, LOCATION_COLUMNS)
+def find_new_locations(batch: DataFrame, incident_location: DataFrame, broadcast_batch: bool = False) -> DataFrame:
+    return find_new_members(batch, incident_location, LOCATION_COLUMNS, broadcast_batch)
 
 
 def extend_dimension(stored: DataFrame, new_with_ids: DataFrame, id_col: str, columns: dict[str, str]) -> DataFrame:
@@ -276,27 +288,47 @@ def unstored_requests(batch: DataFrame, servicerequest: DataFrame) -> DataFrame:
     return with_id.join(stored, with_id["RequestID"] == stored["request_id"], "left_anti")
 
 
+def _id_lookup(
+    batch: DataFrame, dimension: DataFrame, id_col: str, out_id: str, columns: dict[str, str], broadcast_batch: bool
+) -> DataFrame:
+    """(raw batch tuple, matched dimension ID) for every distinct tuple of the batch.
+
+    Matching is on the natural key (folded text, exact decimals, NULL equal to
+    NULL); a key stored twice yields two rows, a key not stored yields none.
+    """
+    keys = list(columns)
+    exact = [k for k in keys if k in ("Latitude", "Longitude")]
+    tuples = batch.select(*keys).distinct()
+    if broadcast_batch:
+        tuples = F.broadcast(tuples)
+    dim = dimension.select(F.col(id_col).alias(out_id), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
+    cond = natural_key_match(tuples, dim, keys, {k: f"s_{k}" for k in keys}, exact)
+    return dim.join(tuples, cond, "inner").select(*keys, out_id)
+
+
 def build_fact_rows(
-    batch: DataFrame, categories: DataFrame, locations: DataFrame, servicerequest: DataFrame
+    batch: DataFrame,
+    categories: DataFrame,
+    locations: DataFrame,
+    servicerequest: DataFrame,
+    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Fact rows for unstored requests, with category and location IDs looked up by natural key.
 
     ``categories`` and ``locations`` are the stored dimensions extended with the
-    batch's new members. A natural key stored twice repeats the row and a key not
-    found drops it; the mapping check compares the count with the expected one.
+    batch's new members. IDs are looked up once per distinct batch tuple, then
+    joined back to the rows on the exact tuple values (a plain hash join). A
+    natural key stored twice repeats the row and a key not found drops it; the
+    mapping check compares the count with the expected one.
     """
     new = unstored_requests(batch, servicerequest)
-    cats = categories.select(
-        F.col("category_id").alias("CategoryID"), *[F.col(v).alias(f"s_{k}") for k, v in CATEGORY_COLUMNS.items()]
-    )
-    locs = locations.select(
-        F.col("location_id").alias("LocationID"), *[F.col(v).alias(f"s_{k}") for k, v in LOCATION_COLUMNS.items()]
+    cat_ids = _id_lookup(new, categories, "category_id", "CategoryID", CATEGORY_COLUMNS, broadcast_batch)
+    loc_ids = _id_lookup(new, locations, "location_id", "LocationID", LOCATION_COLUMNS, broadcast_batch)
+    joined = new.join(cat_ids, [new[k].eqNullSafe(cat_ids[k]) for k in CATEGORY_COLUMNS], "inner").select(
+        new["*"], cat_ids["CategoryID"]
     )
-    ckeys = list(CATEGORY_COLUMNS)
-    lkeys = list(LOCATION_COLUMNS)
-    joined = new.join(cats, natural_key_match(new, cats, ckeys, {k: f"s_{k}" for k in ckeys}, []), "inner")
-    joined = joined.join(
-        locs, natural_key_match(joined, locs, lkeys, {k: f"s_{k}" for k in lkeys}, ["Latitude", "Longitude"]), "inner"
+    joined = joined.join(loc_ids, [joined[k].eqNullSafe(loc_ids[k]) for k in LOCATION_COLUMNS], "inner").select(
+        joined["*"], loc_ids["LocationID"]
     )
     return joined.select(*FACT_COLUMNS)
 
