@@ -116,3 +116,16 @@ def append_missing_records(spark: SparkSession, lines: DataFrame, staging_path:
     return spark.createDataFrame(
         [(before, appended, after)], "StagedBefore bigint, Appended bigint, StagedAfter bigint"
     )
+
+
+def write_key_ordered_staging(staging: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write staging range-partitioned and sorted by trimmed key.
+
+    Batches select key ranges, so with key-ordered files Parquet min/max
+    statistics let each batch skip the row groups outside its range.
+    """
+    spark = staging.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = trim_spaces("unique_key")
+    ordered = staging.withColumn("__key", key).repartitionByRange(n, "__key").sortWithinPartitions("__key")
+    ordered.drop("__key").write.mode("overwrite").parquet(path)
