@@ -73,4 +73,4 @@ def test_every_constraint_rule_fires(spark):
 
 def test_key_round_trip_violations(spark):
     got = sorted(r["SourceKey"] for r in batch.key_roundtrip_violations(spark, _tables(spark)).collect())
-    assert got == ["-5", "007", "12x", "1234567890123456789012345678901234"]
+    assert got == ["-5", "007", "1234567890123456789012345678901234", "12x"]
