@@ -21,14 +21,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet files")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
-    parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     args = parser.parse_args(argv)
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"cityline.plans.{module_name}"), func_name)
     spark = build_session(args.master)
     result = job(spark, args.tables)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

@@ -89,8 +89,8 @@ def write_staging(spark: SparkSession, lines: DataFrame, staging_path: str, reje
     """
     ensure_checkpoint_dir(spark)
     classified = classify_records(lines).checkpoint(eager=True)
-    staged_fields(classified).drop("arrived_at").write.mode("overwrite").parquet(staging_path)
-    rejected_units(classified).write.mode("overwrite").parquet(rejects_path)
+    staged_fields(classified).drop("arrived_at").write.parquet(staging_path)
+    rejected_units(classified).write.parquet(rejects_path)
     source = classified.where(F.col("file_ok") & ~F.col("is_header")).agg(F.count(F.lit(1)).alias("SourceRecords"))
     staged = spark.read.parquet(staging_path).agg(F.count(F.lit(1)).alias("StagedRows"))
     rejected = spark.read.parquet(rejects_path).agg(F.count(F.lit(1)).alias("RejectedUnits"))
@@ -128,4 +128,4 @@ def write_key_ordered_staging(staging: DataFrame, path: str, partitions: int | N
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = trim_spaces("unique_key")
     ordered = staging.withColumn("__key", key).repartitionByRange(n, "__key").sortWithinPartitions("__key")
-    ordered.drop("__key").write.mode("overwrite").parquet(path)
+    ordered.drop("__key").write.parquet(path)

@@ -6,19 +6,19 @@ A landing folder may be flat or laid out as ``file_name=<delivered name>/``
 sub-folders; the delivered name comes from that partition value when present,
 else from the file's own name.
 
-Every sink is idempotent, so a micro-batch replayed after a failure, or a stream
-restarted from its checkpoint, never counts a file twice:
-
-* per-file outputs overwrite that file's partition (dynamic partition overwrite);
-* per-batch outputs overwrite their ``epoch=<id>`` folder and are read with later
-  epochs excluded while that epoch runs;
-* the model load writes its checkpoint row tagged with the stream epoch, and an
-  epoch already committed is skipped.
+Sinks only ever add files: each micro-batch writes a fresh ``part=<epoch>-<id>``
+folder, and readers remove what a replayed micro-batch wrote twice (rejects are
+unique per file and line, quality counters per file, appended records are
+distinct, intake keeps each key's earliest time). The model load tags its
+checkpoint row with the stream epoch and skips an epoch already committed. So a
+micro-batch replayed after a failure, or a stream restarted from its
+checkpoint, never counts a file twice, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,37 +123,34 @@ def run_stream(
     return writer.start()
 
 
+def _part(sink_dir: str, epoch_id: int) -> str:
+    """A fresh folder for one micro-batch's output under ``sink_dir``."""
+    return os.path.join(sink_dir, f"part={epoch_id}-{uuid.uuid4().hex}")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def _epochs_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.option("basePath", path).parquet(path).where(F.col("epoch") < F.lit(epoch))
-
-
 # --------------------------------------------------------------------------- quarantine of rejects
 
 
 def rejects_handler(quarantine_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rejects = rejected_units(classify_records(delivered_lines(batch)))
-        (
-            rejects.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(quarantine_dir)
-        )
+        rejects_of_batch = rejected_units(classify_records(delivered_lines(batch)))
+        rejects_of_batch.write.parquet(_part(quarantine_dir, epoch_id))
 
     return handle
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    df = _read_or_empty(spark, quarantine_dir, REJECT_SCHEMA)
-    return df.select("source_file", "source_line", "Reason", F.col("field_count").cast("int"), "record")
+    df = _read_or_empty(spark, quarantine_dir, REJECT_SCHEMA + ", part string")
+    # A replayed micro-batch writes its files' rejects again; keep one per unit.
+    return df.select("source_file", "source_line", "Reason", F.col("field_count").cast("int"), "record").dropDuplicates(
+        ["source_file", "source_line"]
+    )
 
 
 # --------------------------------------------------------------------------- running quality counters
@@ -196,20 +193,15 @@ def _quality_per_file(batch: DataFrame) -> DataFrame:
 
 def quality_handler(counters_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        (
-            _quality_per_file(batch)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(counters_dir)
-        )
+        _quality_per_file(batch).write.parquet(_part(counters_dir, epoch_id))
 
     return handle
 
 
 def read_quality(spark: SparkSession, counters_dir: str) -> DataFrame:
-    schema = ", ".join(f"{c} bigint" for c in QUALITY_CHECKS) + ", file_name string"
-    per_file = _read_or_empty(spark, counters_dir, schema)
+    schema = "file_name string, " + ", ".join(f"{c} bigint" for c in QUALITY_CHECKS) + ", part string"
+    # Counters of one file are the same however often it is processed: keep one row per file.
+    per_file = _read_or_empty(spark, counters_dir, schema).dropDuplicates(["file_name"])
     totals = per_file.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS])
     return totals.unpivot([], list(QUALITY_CHECKS), "CheckName", "Value")
 
@@ -231,17 +223,18 @@ def reconcile_handler(staging: DataFrame, appended_dir: str) -> Callable[[DataFr
             .withColumn("request_id_check", trim_spaces("unique_key"))
             .join(staged_keys, "request_id_check", "left_anti")
         )
-        earlier = _epochs_before(spark, appended_dir, epoch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(*STAGING_COLUMNS), list(STAGING_COLUMNS), "left_anti")
-        fresh.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(os.path.join(appended_dir, f"epoch={epoch_id}"))
+        if path_exists(spark, appended_dir):
+            earlier = spark.read.parquet(appended_dir).select(*STAGING_COLUMNS)
+            fresh = fresh.join(earlier, list(STAGING_COLUMNS), "left_anti")
+        fresh.select(*STAGED_COLUMNS).write.parquet(_part(appended_dir, epoch_id))
 
     return handle
 
 
 def read_appended(spark: SparkSession, appended_dir: str) -> DataFrame:
-    schema = ", ".join(f"{c} string" for c in STAGED_COLUMNS) + ", epoch bigint"
-    return _read_or_empty(spark, appended_dir, schema).select(*STAGED_COLUMNS)
+    schema = ", ".join(f"{c} string" for c in STAGED_COLUMNS) + ", part string"
+    # A replayed micro-batch may append its records again; each distinct record counts once.
+    return _read_or_empty(spark, appended_dir, schema).select(*STAGED_COLUMNS).distinct()
 
 
 # --------------------------------------------------------------------------- monthly intake
@@ -260,13 +253,13 @@ def intake_handler(keys_dir: str) -> Callable[[DataFrame, int], None]:
             .groupBy("k")
             .agg(F.min("created").alias("created"))
         )
-        per_key.write.mode("overwrite").parquet(os.path.join(keys_dir, f"epoch={epoch_id}"))
+        per_key.write.parquet(_part(keys_dir, epoch_id))
 
     return handle
 
 
 def read_monthly_intake(spark: SparkSession, keys_dir: str) -> DataFrame:
-    keys = _read_or_empty(spark, keys_dir, "k string, created timestamp_ntz, epoch bigint")
+    keys = _read_or_empty(spark, keys_dir, "k string, created timestamp_ntz, part string")
     first = keys.groupBy("k").agg(F.min("created").alias("created"))
     return (
         first.groupBy(F.year("created").alias("RequestYear"), F.month("created").alias("RequestMonth"))
@@ -284,6 +277,7 @@ def load_handler(store: ModelStore) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
+        store.refresh()
         if store.epoch_committed(epoch_id):
             return
         records = staged_fields(classify_records(delivered_lines(batch))).select(*STAGING_COLUMNS)

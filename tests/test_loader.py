@@ -169,3 +169,29 @@ def test_batch_bound_matches_sorted_keys(spark, after, size):
     ordered = sorted(r[0].encode() for r in candidates.collect())
     expected = ordered[min(size, len(ordered)) - 1].decode()
     assert batch_bound(candidates, size) == expected
+
+
+def test_failed_attempt_stays_invisible_and_retry_loads_once(spark, scratch):
+    frames = {
+        "agency": spark.createDataFrame([("AG1", "Agency One")], AGENCY_SCHEMA),
+        # The same natural key stored under two IDs: a lookup multiplies rows.
+        "problemcategory": spark.createDataFrame([(5, "Noise", "Loud"), (6, "NOISE", "loud")], CATEGORY_SCHEMA),
+        "incident_location": spark.createDataFrame([], LOCATION_SCHEMA),
+        "servicerequest": spark.createDataFrame([], REQUEST_SCHEMA),
+        "load_progress": spark.createDataFrame([(1, "", 0, 0)], PROGRESS_SCHEMA),
+    }
+    base = Tables(spark, frames=frames)
+    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    bad = _staging(spark, [staging_row("1"), staging_row("2", problem="Fresh")])
+    with pytest.raises(BatchRejected) as err:
+        load_relational_batches(spark, bad, store, batches=1)
+    assert err.value.guards == {"MappingDifference": 1}
+    assert store.committed() == 0
+    assert store.table("problemcategory", 0).count() == 2
+
+    good = _staging(spark, [staging_row("2", problem="Fresh")])
+    assert tuple(load_relational_batches(spark, good, store, batches=5).first()) == (1, "2", 1, 1)
+    reread = ModelStore(spark, base, store.target)
+    problems = sorted(r["problem"] for r in reread.table("problemcategory", reread.committed()).collect())
+    assert problems == ["Fresh", "NOISE", "Noise"]
+    assert reread.table("servicerequest", reread.committed()).count() == 1
