@@ -224,9 +224,11 @@ def reconcile_handler(staging: DataFrame, appended_dir: str) -> Callable[[DataFr
             .join(staged_keys, "request_id_check", "left_anti")
         )
         if path_exists(spark, appended_dir):
-            earlier = spark.read.parquet(appended_dir).select(*STAGING_COLUMNS)
-            fresh = fresh.join(earlier, list(STAGING_COLUMNS), "left_anti")
-        fresh.select(*STAGED_COLUMNS).write.parquet(_part(appended_dir, epoch_id))
+            # Only earlier records with a key of this micro-batch can equal one of its records.
+            keys = fresh.select("request_id_check").distinct()
+            earlier = spark.read.parquet(appended_dir).join(keys, "request_id_check", "left_semi")
+            fresh = fresh.join(earlier.select(*STAGING_COLUMNS), list(STAGING_COLUMNS), "left_anti")
+        fresh.select(*STAGED_COLUMNS).sortWithinPartitions("request_id_check").write.parquet(_part(appended_dir, epoch_id))
 
     return handle
 

@@ -195,3 +195,16 @@ def test_failed_attempt_stays_invisible_and_retry_loads_once(spark, scratch):
     problems = sorted(r["problem"] for r in reread.table("problemcategory", reread.committed()).collect())
     assert problems == ["Fresh", "NOISE", "Noise"]
     assert reread.table("servicerequest", reread.committed()).count() == 1
+
+
+def test_written_model_serves_as_base_of_the_next_load(spark, base, scratch):
+    from cityline.plans.loader import write_model
+
+    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    load_relational_batches(spark, _staging(spark, [staging_row("1"), staging_row("3", problem="Fresh")]), store, batches=5)
+    snapshot = os.path.join(scratch, "snapshot")
+    counts = {r["TableName"]: r["TotalRows"] for r in write_model(store, snapshot).collect()}
+    assert counts == {"agency": 2, "problemcategory": 2, "incident_location": 2, "servicerequest": 3, "load_progress": 1}
+    follow_up = ModelStore(spark, Tables(spark, snapshot), os.path.join(scratch, "next"))
+    progress = load_relational_batches(spark, _staging(spark, [staging_row("1"), staging_row("4")]), follow_up, batches=5)
+    assert tuple(progress.first()) == (1, "4", 3, 3)
