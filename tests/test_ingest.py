@@ -5,6 +5,7 @@ import io
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from cityline.plans import ingest
@@ -122,3 +123,26 @@ def test_raw_csv_reader_keeps_quotes_commas_newlines_and_blanks(spark, scratch):
         writer.writerows(rows)
     got = [tuple(r) for r in read_source_csv(spark, path).collect()]
     assert sorted(got) == sorted((*r, r[0].strip(" ")) for r in rows)
+
+
+def test_write_staging_reports_counts_and_keeps_rejects_apart(spark, scratch):
+    folder = data_dir("sf0.01")
+    lines = spark.read.parquet(os.path.join(folder, "extract_lines.parquet"))
+    report = ingest.write_staging(spark, lines, os.path.join(scratch, "staging"), os.path.join(scratch, "rejects")).first()
+    staged = ingest.stage_extract_files(spark, folder).count()
+    rejects = ingest.import_rejects(spark, folder).count()
+    assert report["StagedRows"] == staged and report["RejectedUnits"] == rejects
+    assert report["SourceRecords"] == staged + rejects
+
+
+def test_key_ordered_staging_is_sorted_within_files(spark, scratch):
+    folder = data_dir("sf0.01")
+    staging = spark.read.parquet(os.path.join(folder, "request_extract.parquet"))
+    path = os.path.join(scratch, "ordered")
+    ingest.write_key_ordered_staging(staging, path, partitions=4)
+    written = spark.read.parquet(path)
+    assert written.count() == staging.count()
+    per_file = {}
+    for r in written.select(F.input_file_name().alias("f"), F.trim("unique_key").alias("k")).collect():
+        per_file.setdefault(r["f"], []).append(r["k"])
+    assert all(keys == sorted(keys) for keys in per_file.values())
