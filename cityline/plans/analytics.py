@@ -8,8 +8,6 @@ that compare equal. No job sends a raw request row through a window.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -243,8 +241,9 @@ def above_average_agencies(spark: SparkSession, tables) -> DataFrame:
 def month_over_month(spark: SparkSession, tables, year: int = 2020) -> DataFrame:
     """Monthly counts in one year with change and percent change from the previous calendar month."""
     sr = as_tables(spark, tables).servicerequest
-    start = F.lit(_dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    end = F.lit(_dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
+    # Text cast to TIMESTAMP_NTZ involves no time zone, whatever the session's.
+    start = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     monthly = (
         sr.where((F.col("created_date") >= start) & (F.col("created_date") < end))
         .groupBy(F.month("created_date").alias("RequestMonth"))

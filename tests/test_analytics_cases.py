@@ -86,3 +86,18 @@ def test_borough_unknown_covers_missing_location_and_borough(spark):
     t = _tables(spark, rows, locations=locations)
     got = {r["Borough"]: r["TotalRequests"] for r in analytics.requests_by_borough(spark, t).collect()}
     assert got == {"BRONX": 2, "Unknown": 3, "Unspecified": 1}
+
+
+def test_year_bounds_ignore_the_session_zone(spark):
+    rows = [
+        _request(1, created=dt.datetime(2019, 12, 31, 23, 30)),
+        _request(2, created=dt.datetime(2020, 1, 1, 0, 0)),
+        _request(3, created=dt.datetime(2020, 12, 31, 23, 59, 59)),
+        _request(4, created=dt.datetime(2021, 1, 1, 0, 0)),
+    ]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r)[:2] for r in analytics.month_over_month(spark, _tables(spark, rows)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(1, 1), (12, 1)]
