@@ -109,7 +109,6 @@ TYPED_COLUMNS = (
 )
 
 LOCATION_KEY = ("IncidentAddress", "City", "Borough", "IncidentZip", "Latitude", "Longitude")
-LOCATION_TEXT_KEY = ("IncidentAddress", "City", "Borough", "IncidentZip")
 CATEGORY_KEY = ("Problem", "ProblemDetail")
 
 # Stored model tables (snake_case, as the stored files name them).
@@ -157,13 +156,6 @@ PROGRESS_SCHEMA = T.StructType(
     ]
 )
 
-MODEL_SCHEMAS = {
-    "agency": AGENCY_SCHEMA,
-    "problemcategory": CATEGORY_SCHEMA,
-    "incident_location": LOCATION_SCHEMA,
-    "servicerequest": REQUEST_SCHEMA,
-    "load_progress": PROGRESS_SCHEMA,
-}
 
 # Character limits of the model's text columns (ResolutionDescription is in bytes).
 LENGTH_LIMITS = (

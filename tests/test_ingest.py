@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from cityline.plans import ingest
-from cityline.schema import SOURCE_HEADER
+from cityline.schema import LINES_SCHEMA, SOURCE_HEADER
 from cityline.sources.catalog import Tables
 
 from .conftest import data_dir
@@ -36,7 +36,7 @@ def _expected(files: dict[str, list[str]]):
 
 def _lines_frame(spark, files):
     rows = [(name, i + 1, line, None) for name, lines in files.items() for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")
+    return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

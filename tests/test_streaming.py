@@ -7,7 +7,7 @@ import os
 
 from cityline.plans import ingest
 from cityline.plans.loader import ModelStore, load_relational_batches
-from cityline.schema import AGENCY_SCHEMA, CATEGORY_SCHEMA, LOCATION_SCHEMA, PROGRESS_SCHEMA, REQUEST_SCHEMA, SOURCE_HEADER
+from cityline.schema import LINES_SCHEMA, AGENCY_SCHEMA, CATEGORY_SCHEMA, LOCATION_SCHEMA, PROGRESS_SCHEMA, REQUEST_SCHEMA, SOURCE_HEADER
 from cityline.sources.catalog import Tables
 from cityline.streaming import deliveries as D
 
@@ -63,7 +63,7 @@ def _lines(spark):
         for name, text in files.items():
             for i, line in enumerate(text.split("\n")[:-1], start=1):
                 rows.append((name, i, line, None))
-    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")
+    return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
 def test_stream_rejects_equal_batch_rejects(spark, scratch):
@@ -128,4 +128,4 @@ def test_stream_load_equals_batch_load(spark, scratch):
 
 def _lines_of(spark, files):
     rows = [(name, i, line, None) for name, text in files.items() for i, line in enumerate(text.split("\n")[:-1], start=1)]
-    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")
+    return spark.createDataFrame(rows, LINES_SCHEMA)
