@@ -333,6 +333,50 @@ def build_fact_rows(
     return joined.select(*FACT_COLUMNS)
 
 
+def resolve_members(
+    batch: DataFrame, stored: DataFrame, id_col: str, out_id: str, columns: dict[str, str], broadcast_batch: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Match the batch's distinct natural-key tuples against a stored dimension in one scan.
+
+    Returns (stored_lookup, unmatched, new_members): raw batch tuples with the
+    stored IDs they match (kept in memory, as it is read twice), the raw tuples
+    that match nothing, and those folded into new members shown by their
+    smallest spelling. With ``broadcast_batch`` the tuples are broadcast so the
+    dimension is scanned, not shuffled.
+    """
+    keys = list(columns)
+    exact = [k for k in keys if k in ("Latitude", "Longitude")]
+    text = [k for k in keys if k not in exact]
+    raw = batch.select(*keys).distinct()
+    probe = F.broadcast(raw) if broadcast_batch else raw
+    dim = stored.select(F.col(id_col).alias(out_id), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
+    cond = natural_key_match(probe, dim, keys, {k: f"s_{k}" for k in keys}, exact)
+    stored_lookup = dim.join(probe, cond, "inner").select(*keys, out_id).persist()
+    matched = stored_lookup.select(*keys).distinct()
+    unmatched = raw.join(matched, [raw[k].eqNullSafe(matched[k]) for k in keys], "left_anti")
+    return stored_lookup, unmatched, _fold_tuple(unmatched, keys, text, exact)
+
+
+def new_member_lookup(unmatched: DataFrame, new_members: DataFrame, out_id: str, columns: dict[str, str]) -> DataFrame:
+    """Raw unmatched tuples with the IDs just given to their (folded) new members."""
+    keys = list(columns)
+    exact = [k for k in keys if k in ("Latitude", "Longitude")]
+    members = new_members.select(out_id, *[F.col(k).alias(f"s_{k}") for k in keys])
+    cond = natural_key_match(unmatched, members, keys, {k: f"s_{k}" for k in keys}, exact)
+    return unmatched.join(members, cond, "inner").select(*keys, out_id)
+
+
+def attach_ids(rows: DataFrame, category_lookup: DataFrame, location_lookup: DataFrame) -> DataFrame:
+    """Fact rows from batch rows and (raw tuple, ID) lookups, joined on exact raw values."""
+    joined = rows.join(
+        category_lookup, [rows[k].eqNullSafe(category_lookup[k]) for k in CATEGORY_COLUMNS], "inner"
+    ).select(rows["*"], category_lookup["CategoryID"])
+    joined = joined.join(
+        location_lookup, [joined[k].eqNullSafe(location_lookup[k]) for k in LOCATION_COLUMNS], "inner"
+    ).select(joined["*"], location_lookup["LocationID"])
+    return joined.select(*FACT_COLUMNS)
+
+
 # --------------------------------------------------------------------------- jobs over the whole extract
 
 
