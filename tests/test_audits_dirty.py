@@ -74,3 +74,24 @@ def test_every_constraint_rule_fires(spark):
 def test_key_round_trip_violations(spark):
     got = sorted(r["SourceKey"] for r in batch.key_roundtrip_violations(spark, _tables(spark)).collect())
     assert got == ["-5", "007", "1234567890123456789012345678901234", "12x"]
+
+
+def test_guard_report_shows_each_guard(spark):
+    from cityline.plans.loader import next_batch_guard_report
+    from cityline.schema import AGENCY_SCHEMA, CATEGORY_SCHEMA, LOCATION_SCHEMA, PROGRESS_SCHEMA, REQUEST_SCHEMA
+
+    rows = DIRTY + [_row(unique_key="300", agency_name="Another Name")]  # a second name for AG1
+    frames = {
+        "request_extract": spark.createDataFrame(rows, STAGING_SCHEMA),
+        "agency": spark.createDataFrame([("AG1", "Agency One"), ("DHS", "Shelter Ops")], AGENCY_SCHEMA),
+        # The natural key (Noise, NULL) stored twice: every lookup of it doubles a row.
+        "problemcategory": spark.createDataFrame([(1, "Noise", None), (2, "NOISE", None)], CATEGORY_SCHEMA),
+        "incident_location": spark.createDataFrame([], LOCATION_SCHEMA),
+        "servicerequest": spark.createDataFrame([], REQUEST_SCHEMA),
+        "load_progress": spark.createDataFrame([(1, "", 0, 0)], PROGRESS_SCHEMA),
+    }
+    got = {r["Guard"]: r["Violations"] for r in next_batch_guard_report(spark, Tables(spark, frames=frames)).collect()}
+    assert got["KeyRoundTrip"] == 4
+    assert got["AgencyNameConflicts"] == 1
+    assert got["ConstraintViolations"] > 0
+    assert got["MappingDifference"] > 0

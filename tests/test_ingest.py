@@ -146,3 +146,30 @@ def test_key_ordered_staging_is_sorted_within_files(spark, scratch):
     for r in written.select(F.input_file_name().alias("f"), F.trim("unique_key").alias("k")).collect():
         per_file.setdefault(r["f"], []).append(r["k"])
     assert all(keys == sorted(keys) for keys in per_file.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.1"])
+def test_delivery_summary_matches_csv_module(spark, scale):
+    folder = data_dir(scale)
+    rows = duckdb.sql(
+        f"SELECT file_name, line FROM '{os.path.join(folder, 'extract_lines.parquet')}' ORDER BY file_name, line_no"
+    ).fetchall()
+    files: dict[str, list[str]] = {}
+    for name, line in rows:
+        files.setdefault(name, []).append(line)
+    staged_keys = {
+        r[0].strip(" ")
+        for r in duckdb.sql(f"SELECT unique_key FROM '{os.path.join(folder, 'request_extract.parquet')}'").fetchall()
+    }
+    staged, rejects = _expected(files)
+    expected = {}
+    for name in files:
+        keys = {r[30] for r in staged if r[31] == name}
+        expected[name] = (
+            sum(1 for r in staged if r[31] == name),
+            sum(1 for r in rejects if r[0] == name),
+            len({k for k in keys if k and k not in staged_keys}),
+            len({k for k in keys if k in staged_keys}),
+        )
+    got = {r["file_name"]: tuple(r)[2:] for r in ingest.delivery_summary(spark, folder).collect()}
+    assert got == expected
