@@ -272,7 +272,7 @@ def top_problems_by_borough(spark: SparkSession, tables, k: int = 3) -> DataFram
     """Top problems per borough, rank = number of problems with at least as many requests."""
     t = as_tables(spark, tables)
     counts = _five_borough_problem_counts(t)
-    ranked = peer_count_rank(counts, ["Borough"], "TotalRequests", "RankInBorough")
+    ranked = peer_count_rank(counts, [folded("Borough")], "TotalRequests", "RankInBorough")
     return (
         ranked.where(F.col("RankInBorough") <= k)
         .select("Borough", "Problem", "TotalRequests", "RankInBorough")
@@ -284,7 +284,7 @@ def problem_rank_by_borough(spark: SparkSession, tables, k: int = 3) -> DataFram
     """Dense rank of problems within each of the five boroughs, ties kept, top ``k`` ranks."""
     t = as_tables(spark, tables)
     counts = _five_borough_problem_counts(t)
-    ranked = dense_rank_within(counts, ["Borough"], "TotalRequests", "ComplaintRank")
+    ranked = dense_rank_within(counts, [folded("Borough")], "TotalRequests", "ComplaintRank")
     return (
         ranked.where(F.col("ComplaintRank") <= k)
         .select("Borough", "Problem", "TotalRequests", "ComplaintRank")
@@ -296,7 +296,7 @@ def top_problems_by_borough_and_year(spark: SparkSession, tables, k: int = 3) ->
     """Top problems per borough in each creation year, ranked as top_problems_by_borough ranks them."""
     t = as_tables(spark, tables)
     counts = _five_borough_problem_counts(t, extra_keys=("RequestYear",))
-    ranked = peer_count_rank(counts, ["RequestYear", "Borough"], "TotalRequests", "RankInBorough")
+    ranked = peer_count_rank(counts, ["RequestYear", folded("Borough")], "TotalRequests", "RankInBorough")
     return (
         ranked.where(F.col("RankInBorough") <= k)
         .select("RequestYear", "Borough", "Problem", "TotalRequests", "RankInBorough")

@@ -223,28 +223,15 @@ def find_new_agencies(batch: DataFrame, agency: DataFrame) -> DataFrame:
     return pairs.join(stored, folded(pairs["AgencyCode"]) == folded(stored["agency_code"]), "left_anti")
 
 
-def find_new_members(batch: DataFrame, stored: DataFrame, columns: dict[str, str], broadcast_batch: bool = False) -> DataFrame:
-    """Distinct natural-key tuples of the batch that equal no stored tuple (null-safe, folded text).
-
-    With ``broadcast_batch`` (for a batch whose distinct tuples are known to be
-    few) the stored dimension is only scanned against a broadcast of the batch's
-    tuples, never shuffled, so the cost per batch does not grow with a shuffle of
-    the whole dimension.
-    """
+def find_new_members(batch: DataFrame, stored: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Distinct natural-key tuples of the batch that equal no stored tuple (null-safe, folded text)."""
     keys = list(columns)
-    distinct = batch.select(*keys).distinct()
     text_keys = [k for k in keys if k not in ("Latitude", "Longitude")]
     exact_keys = [k for k in keys if k in ("Latitude", "Longitude")]
-    tuples = _fold_tuple(distinct, keys, text_keys, exact_keys)
+    tuples = _fold_tuple(batch.select(*keys).distinct(), keys, text_keys, exact_keys)
     stored_keys = stored.select(*[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
-    names = {k: f"s_{k}" for k in keys}
-    if not broadcast_batch:
-        cond = natural_key_match(tuples, stored_keys, keys, names, exact_keys)
-        return tuples.join(stored_keys, cond, "left_anti").select(*keys)
-    small = F.broadcast(tuples)
-    matched = stored_keys.join(small, natural_key_match(small, stored_keys, keys, names, exact_keys), "inner")
-    matched = matched.select(*keys).distinct()
-    return tuples.join(matched, [tuples[k].eqNullSafe(matched[k]) for k in keys], "left_anti").select(*keys)
+    cond = natural_key_match(tuples, stored_keys, keys, {k: f"s_{k}" for k in keys}, exact_keys)
+    return tuples.join(stored_keys, cond, "left_anti").select(*keys)
 
 
 def _fold_tuple(df: DataFrame, keys: list[str], text_keys: list[str], exact_keys: list[str]) -> DataFrame:
@@ -255,12 +242,12 @@ def _fold_tuple(df: DataFrame, keys: list[str], text_keys: list[str], exact_keys
     return out.select(*[F.col(f"__shown.{k}").alias(k) for k in keys])
 
 
-def find_new_categories(batch: DataFrame, problemcategory: DataFrame, broadcast_batch: bool = False) -> DataFrame:
-    return find_new_members(batch, problemcategory, CATEGORY_COLUMNS, broadcast_batch)
+def find_new_categories(batch: DataFrame, problemcategory: DataFrame) -> DataFrame:
+    return find_new_members(batch, problemcategory, CATEGORY_COLUMNS)
 
 
-def find_new_locations(batch: DataFrame, incident_location: DataFrame, broadcast_batch: bool = False) -> DataFrame:
-    return find_new_members(batch, incident_location, LOCATION_COLUMNS, broadcast_batch)
+def find_new_locations(batch: DataFrame, incident_location: DataFrame) -> DataFrame:
+    return find_new_members(batch, incident_location, LOCATION_COLUMNS)
 
 
 def extend_dimension(stored: DataFrame, new_with_ids: DataFrame, id_col: str, columns: dict[str, str]) -> DataFrame:
@@ -289,7 +276,7 @@ def unstored_requests(batch: DataFrame, servicerequest: DataFrame) -> DataFrame:
 
 
 def _id_lookup(
-    batch: DataFrame, dimension: DataFrame, id_col: str, out_id: str, columns: dict[str, str], broadcast_batch: bool
+    batch: DataFrame, dimension: DataFrame, id_col: str, out_id: str, columns: dict[str, str]
 ) -> DataFrame:
     """(raw batch tuple, matched dimension ID) for every distinct tuple of the batch.
 
@@ -299,8 +286,6 @@ def _id_lookup(
     keys = list(columns)
     exact = [k for k in keys if k in ("Latitude", "Longitude")]
     tuples = batch.select(*keys).distinct()
-    if broadcast_batch:
-        tuples = F.broadcast(tuples)
     dim = dimension.select(F.col(id_col).alias(out_id), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
     cond = natural_key_match(tuples, dim, keys, {k: f"s_{k}" for k in keys}, exact)
     return dim.join(tuples, cond, "inner").select(*keys, out_id)
@@ -311,7 +296,6 @@ def build_fact_rows(
     categories: DataFrame,
     locations: DataFrame,
     servicerequest: DataFrame,
-    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Fact rows for unstored requests, with category and location IDs looked up by natural key.
 
@@ -322,8 +306,8 @@ def build_fact_rows(
     mapping check compares the count with the expected one.
     """
     new = unstored_requests(batch, servicerequest)
-    cat_ids = _id_lookup(new, categories, "category_id", "CategoryID", CATEGORY_COLUMNS, broadcast_batch)
-    loc_ids = _id_lookup(new, locations, "location_id", "LocationID", LOCATION_COLUMNS, broadcast_batch)
+    cat_ids = _id_lookup(new, categories, "category_id", "CategoryID", CATEGORY_COLUMNS)
+    loc_ids = _id_lookup(new, locations, "location_id", "LocationID", LOCATION_COLUMNS)
     joined = new.join(cat_ids, [new[k].eqNullSafe(cat_ids[k]) for k in CATEGORY_COLUMNS], "inner").select(
         new["*"], cat_ids["CategoryID"]
     )
@@ -334,24 +318,22 @@ def build_fact_rows(
 
 
 def resolve_members(
-    batch: DataFrame, stored: DataFrame, id_col: str, out_id: str, columns: dict[str, str], broadcast_batch: bool
+    batch: DataFrame, stored: DataFrame, id_col: str, out_id: str, columns: dict[str, str]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Match the batch's distinct natural-key tuples against a stored dimension in one scan.
 
     Returns (stored_lookup, unmatched, new_members): raw batch tuples with the
     stored IDs they match (kept in memory, as it is read twice), the raw tuples
     that match nothing, and those folded into new members shown by their
-    smallest spelling. With ``broadcast_batch`` the tuples are broadcast so the
-    dimension is scanned, not shuffled.
+    smallest spelling.
     """
     keys = list(columns)
     exact = [k for k in keys if k in ("Latitude", "Longitude")]
     text = [k for k in keys if k not in exact]
     raw = batch.select(*keys).distinct()
-    probe = F.broadcast(raw) if broadcast_batch else raw
     dim = stored.select(F.col(id_col).alias(out_id), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
-    cond = natural_key_match(probe, dim, keys, {k: f"s_{k}" for k in keys}, exact)
-    stored_lookup = dim.join(probe, cond, "inner").select(*keys, out_id).persist()
+    cond = natural_key_match(raw, dim, keys, {k: f"s_{k}" for k in keys}, exact)
+    stored_lookup = dim.join(raw, cond, "inner").select(*keys, out_id).persist()
     matched = stored_lookup.select(*keys).distinct()
     unmatched = raw.join(matched, [raw[k].eqNullSafe(matched[k]) for k in keys], "left_anti")
     return stored_lookup, unmatched, _fold_tuple(unmatched, keys, text, exact)

@@ -35,8 +35,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only when neither is set, as in a local test session, a fresh
-    folder is made and registered.
+    directory). Only a local session may leave both unset; it gets a fresh folder.
+    On a cluster that folder would be another one on every machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cityline-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

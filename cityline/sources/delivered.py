@@ -2,10 +2,10 @@
 
 A delivered file is a header line plus records; a quoted field may hold commas,
 doubled quotes and newlines, so one record can span several physical lines.
-Outside quotes every quote character toggles the quoted state, so a line starts
-a new record exactly when the number of quote characters before it in the file
-is even. That prefix parity is computed in two levels (per block of lines, then
-within the block), so a very long file is never pulled into a single task.
+A quote opens a field only where the field starts; anywhere else outside quotes it
+is plain text. Whether a line starts a new record is computed in two levels (per
+block of lines, then within the block), so a very long file is never pulled into a
+single task.
 
 Fields are split by Spark's own CSV parser (``from_csv``) with a fixed all-text
 schema; the field count, which that parser cannot report, comes from counting
@@ -23,15 +23,38 @@ from ..schema import SOURCE_HEADER, STAGING_COLUMNS
 EXPECTED_FIELDS = len(STAGING_COLUMNS)
 # Lines per block of the two-level prefix scan.
 DEFAULT_BLOCK_LINES = 1 << 16
-# A quoted CSV section: opening quote, text with doubled quotes, closing quote.
-QUOTED_SECTION = r'"[^"]*(?:""[^"]*)*"'
+# A quoted field where a field may start: opening quote, text with doubled quotes, closing quote.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
+# What is left of one that does not close.
+OPEN_QUOTE = r'(?:^|,)"'
 # Field-splitting options: RFC 4180 quoting, nothing trimmed, no comment lines.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
 _FIELD_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(EXPECTED_FIELDS)])
 
 
-def _quote_parity(line: Column) -> Column:
-    return F.pmod(F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit(""))), F.lit(2))
+def _ends_quoted(text: Column) -> Column:
+    """Whether text that begins at a field's start ends inside a quoted field. Other quotes are plain text."""
+    return F.regexp_replace(text, QUOTED_FIELD, "$1").rlike(OPEN_QUOTE).cast("int")
+
+
+def _with_carry(df: DataFrame, partition: list[str], order: str) -> DataFrame:
+    """Add in0 and in1: whether a row begins inside quotes if its partition begins outside or inside.
+
+    ``end0`` and ``end1`` say how a row ends in either case. A row either fixes the state (both
+    equal), keeps it or swaps it, so the last fixing row and the swaps after it tell the state.
+    """
+    before = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.coalesce(F.sum(F.when(F.col("end0") > F.col("end1"), 1).otherwise(0)).over(before), F.lit(0))
+    fixes = F.when(F.col("end0") == F.col("end1"), F.struct(order, F.col("end0").alias("state"), F.col("swaps").alias("at")))
+    out = df.withColumn("swaps", swaps).withColumn("fixed", F.max(fixes).over(before))
+    return out.withColumns(
+        {
+            f"in{start}": F.pmod(
+                F.coalesce(F.col("fixed.state"), F.lit(start)) + F.col("swaps") - F.coalesce(F.col("fixed.at"), F.lit(0)), F.lit(2)
+            )
+            for start in (0, 1)
+        }
+    ).drop("swaps", "fixed")
 
 
 def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -42,36 +65,32 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     joined with newlines) and arrived_at.
 
     Within each block of ``block_lines`` lines one window pass computes, for both
-    possible quote parities carried in from earlier blocks, where records start.
-    A small per-block table then fixes the real carry and the last record start of
-    earlier blocks, and is joined back once.
+    possible states carried in from earlier blocks, where records start. A small
+    per-block table then fixes the real carry and the last record start of earlier
+    blocks, and is joined back once.
     """
     base = lines.select(
         "file_name",
         "line_no",
         "line",
         "arrived_at",
-        _quote_parity(F.col("line")).alias("q"),
+        _ends_quoted(F.col("line")).alias("end0"),
+        _ends_quoted(F.concat(F.lit('"'), F.col("line"))).alias("end1"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("block"),
     )
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    before = F.pmod(F.coalesce(F.sum("q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)), F.lit(2))
-    upto_here = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    marked = base.withColumn("before", before)
-    # s0 / s1: the line starts a record if the carried parity is 0 / 1.
-    marked = marked.withColumn("s0", F.col("before") == 0).withColumn("s1", F.col("before") == 1)
-    marked = marked.withColumn("last0", F.max(F.when(F.col("s0"), F.col("line_no"))).over(upto_here)).withColumn(
-        "last1", F.max(F.when(F.col("s1"), F.col("line_no"))).over(upto_here)
-    )
+    marked = _with_carry(base, ["file_name", "block"], "line_no")
+    upto_here = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    starts = {i: F.when(F.col(f"in{i}") == 0, F.col("line_no")) for i in (0, 1)}
+    marked = marked.withColumns({f"last{i}": F.max(starts[i]).over(upto_here) for i in (0, 1)})
+    ends = {i: F.when(F.col(f"in{i}") == 0, F.col("end0")).otherwise(F.col("end1")) for i in (0, 1)}
     per_block = marked.groupBy("file_name", "block").agg(
-        F.pmod(F.sum("q"), F.lit(2)).alias("bq"),
-        F.max(F.when(F.col("s0"), F.col("line_no"))).alias("b0"),
-        F.max(F.when(F.col("s1"), F.col("line_no"))).alias("b1"),
+        *(F.max_by(ends[i], "line_no").alias(f"end{i}") for i in (0, 1)),
+        *(F.max(starts[i]).alias(f"b{i}") for i in (0, 1)),
     )
-    # One row per block: the window runs over a file's blocks, not its lines.
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.withColumn("carry", F.pmod(F.coalesce(F.sum("bq").over(earlier), F.lit(0)), F.lit(2)))
+    # One row per block: the windows run over a file's blocks, not its lines.
+    carried = _with_carry(per_block, ["file_name"], "block").withColumnRenamed("in0", "carry")
     carried = carried.withColumn("block_last", F.when(F.col("carry") == 0, F.col("b0")).otherwise(F.col("b1")))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = carried.select("file_name", "block", "carry", F.max("block_last").over(earlier).alias("start_before"))
     located = marked.join(carried, ["file_name", "block"]).select(
         "file_name",
@@ -98,7 +117,7 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
 
 def field_count(record: Column) -> Column:
     """Number of fields: one more than the commas outside quoted sections."""
-    outside = F.regexp_replace(record, QUOTED_SECTION, "")
+    outside = F.regexp_replace(F.regexp_replace(record, QUOTED_FIELD, "$1"), r'(^|,)"[\s\S]*$', "$1")
     return (F.lit(1) + F.length(F.regexp_replace(outside, "[^,]", ""))).cast("int")
 
 

@@ -274,18 +274,24 @@ def read_monthly_intake(spark: SparkSession, keys_dir: str) -> DataFrame:
 
 
 def load_handler(store: ModelStore) -> Callable[[DataFrame, int], None]:
-    """Load each micro-batch's records into the model, once per stream epoch."""
+    """Load each micro-batch's records into the model, once per stream and epoch.
+
+    A stream is known by the query ID in its checkpoint folder, so a restart skips what it
+    has loaded and a new stream, which counts from 0 again, does not.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        store.refresh()
-        if store.epoch_committed(epoch_id):
-            return
-        records = staged_fields(classify_records(delivered_lines(batch))).select(*STAGING_COLUMNS)
-        committed = store.committed()
-        prev = store.progress(committed)
-        load_rows(store, records, committed + 1, prev, keep_last_key=True, epoch=epoch_id)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with store.held():
+            store.refresh()
+            if store.epoch_committed(stream_id, epoch_id):
+                return
+            records = staged_fields(classify_records(delivered_lines(batch))).select(*STAGING_COLUMNS)
+            committed = store.committed()
+            prev = store.progress(committed)
+            load_rows(store, records, committed + 1, prev, keep_last_key=True, stream=(stream_id, epoch_id))
 
     return handle
 
