@@ -120,8 +120,9 @@ def base_failed() -> Column:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", rows: int = 1000) -> list[Rule]:
-    """Rules by rejections per second on at most ``rows`` sampled texts, best first; as given for an empty table."""
-    sample = measure(docs.select(text).sample(0.2, seed=11).limit(rows), text).persist()
+    """Rules by rejections per second on a sample of about ``rows`` texts, best first; as given for an empty sample."""
+    share = min(1.0, rows / max(1, docs.count()))
+    sample = measure(docs.select(text).sample(share, seed=11), text).persist()
     try:
         total = sample.count()
         if total == 0:

@@ -5,8 +5,8 @@ segmentations that reach it; backward sampling then draws one segmentation from
 probability that the piece model gives it. The draws come from a hash of the row's key, the seed and the
 place in the text, so a row gets the same pieces wherever and whenever it is processed.
 
-No piece holds text from both sides of a word's first space, so the lattice falls apart into words. Sums of
-words seen before are looked up, and the words of many texts are sampled together with numpy.
+No piece holds text from both sides of a word's first space, so the lattice falls apart into words. The words
+of many texts are filtered and sampled together with numpy, each different word once.
 
 A piece model that stores merge ranks gets weights by rank, 1 / (rank + 1); one that stores log probabilities
 is used as it is. Characters outside the vocabulary are spelled in bytes. A null text stays null, an empty one
@@ -16,9 +16,9 @@ has no pieces. Every input row gives one output row.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,106 +26,143 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cityline.llm.shingles import mix
+from cityline.llm.shingles import BASE, mix, powers
 
 SPACE = "▁"
 WORD = re.compile(" *[^ \n]+|\n| +")
-KNOWN_WORDS = 600_000
+TOGETHER = 4_000_000  # characters sampled at once
 
 
-class Lattice(dict):
-    """Words with the place of their end in flat tables of edges; a position's edges carry running probabilities.
-
-    At ``KNOWN_WORDS`` the tables start anew, which bounds memory and changes no result.
-    """
+class Pieces:
+    """The vocabulary as sorted hashes of its pieces, with their ids and log weights."""
 
     def __init__(self, model: bytes, smoothing: float):
         pieces = SentencePieceProcessor(model_proto=model)
         ids = [i for i in range(len(pieces)) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i) or pieces.is_unused(i))]
+        names = [pieces.id_to_piece(i).replace(SPACE, " ") for i in ids]
         scores = np.array([pieces.get_score(i) for i in ids])
         ranks = bool((scores == np.round(scores)).all())
-        weights = np.exp(smoothing * (-np.log(1 - scores) if ranks else scores))
-        self.pieces = {pieces.id_to_piece(i).replace(SPACE, " "): (i, float(w)) for i, w in zip(ids, weights, strict=True)}
-        self.bytes = [pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.pieces))
-        self.restart()
-
-    def restart(self) -> None:
-        self.clear()
-        self.nodes = 0  # positions so far; edge k of position n has the running value n + probability
-        self.upto, self.back, self.piece = array("d"), array("i"), array("i")
-
-    def __missing__(self, word: str) -> int:
-        """Forward filtering: sums for every position of the word, scaled so that long words keep their precision."""
-        sums, first = [1.0], self.nodes
-        known = self.pieces.get
-        for end in range(1, len(word) + 1):
-            edges, total = [], 0.0
-            for start in range(max(0, end - self.longest), end):
-                if (found := known(word[start:end])) and sums[start]:
-                    total += sums[start] * found[1]
-                    edges.append((start, found[0], total))
-            if word[end - 1] not in self.pieces:  # spelled in bytes: a code point below zero stands for them
-                total += sums[end - 1] * 1e-9
-                code = ord(word[end - 1])
-                edges.append((end - 1, self.bytes[code] if code < 128 else -1 - code, total))
-            for start, piece, running in edges:
-                self.upto.append(first + end + min(running / total, 1.0))
-                self.back.append(first + start)
-                self.piece.append(piece)
-            sums.append(total)
-            if total < 1e-100:
-                sums[-self.longest :] = [value * 1e100 for value in sums[-self.longest :]]
-        self.nodes = first + len(word) + 1
-        self[word] = ends = (first << 32) | (first + len(word))
-        return ends
+        self.bytes = np.array([pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.sizes = sorted(set(map(len, names)))
+        starts = np.concatenate(([0], np.cumsum([len(name) for name in names])))
+        sums = self._sums("".join(names))[0]
+        hashes = (sums[starts[1:]] - sums[starts[:-1]]) * powers(pow(BASE, -1, 2**64), sums.size)[starts[:-1]]
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], np.array(ids)[order]
+        self.filled = np.zeros(1 << 20, bool)
+        self.filled[self.hashes >> np.uint64(44)] = True
+        self.weights = smoothing * (-np.log(1 - scores) if ranks else scores)[order]
+
+    @staticmethod
+    def _sums(text: str) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        sums = np.zeros(codes.size + 1, np.uint64)
+        np.cumsum(mix(codes + np.uint64(1)) * powers(BASE, codes.size + 1)[:-1], out=sums[1:])
+        return sums, codes
+
+    def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forward filtering of all words: where they end, and the edges into every position.
+
+        An edge has its running probability plus its position's number, the position it comes from, and its piece.
+        """
+        sums, codes = self._sums("".join(words))
+        down = powers(pow(BASE, -1, 2**64), sums.size)
+        lengths = np.array(list(map(len, words)))
+        ends = np.cumsum(lengths)
+        depth = np.arange(codes.size) - np.repeat(ends - lengths, lengths) + 1
+        into, size, piece, weight = [], [], [], []
+        for length in self.sizes:
+            at = np.flatnonzero(depth >= length)
+            if not at.size:
+                break
+            hashes = (sums[at + 1] - sums[at + 1 - length]) * down[at + 1 - length]
+            hit = self.filled[hashes >> np.uint64(44)]  # most stretches are no piece and are told by their first bits
+            place = np.minimum(np.searchsorted(self.hashes, hashes[hit]), self.hashes.size - 1)
+            same = self.hashes[place] == hashes[hit]
+            found = place[same]
+            hit[hit] = same
+            into.append(at[hit])
+            piece.append(self.ids[found])
+            weight.append(self.weights[found])
+            if length == 1:  # spelled in bytes: a number below zero stands for several
+                other = at[~hit]
+                into.append(other)
+                piece.append(np.where(codes[other] < 128, self.bytes[codes[other] & 127], -1 - codes[other].astype(np.int64)))
+                weight.append(np.full(other.size, -20.0))
+            size.append(np.full(at.size if length == 1 else found.size, length))
+        into, size, piece, weight = map(np.concatenate, (into, size, piece, weight))
+        order = np.argsort(into, kind="stable")
+        into, back, piece, weight = into[order], into[order] + 1 - size[order], piece[order], weight[order]
+        chance, total = np.empty(into.size), np.zeros(codes.size + 1)
+        level = depth[into]
+        by_level = np.argsort(level.astype(np.uint16) if level.max() < 65536 else level, kind="stable")
+        steps = np.concatenate(([0], np.cumsum(np.bincount(level)[1:])))
+        for first, last in zip(steps[:-1], steps[1:], strict=True):
+            edges = by_level[first:last]
+            inside = back[edges] > into[edges] + 1 - level[edges]  # a word's start has weight one
+            value = weight[edges] + np.where(inside, total[back[edges]], 0.0)
+            groups = np.flatnonzero(np.concatenate(([True], into[edges][1:] != into[edges][:-1])))
+            counts = np.diff(np.append(groups, edges.size))
+            top = np.maximum.reduceat(value, groups)
+            share = np.exp(value - np.repeat(top, counts))
+            masses = np.add.reduceat(share, groups)
+            chance[edges] = share / np.repeat(masses, counts)
+            total[into[edges][groups] + 1] = top + np.log(masses)
+        running = np.cumsum(chance)
+        groups = np.flatnonzero(np.concatenate(([True], into[1:] != into[:-1])))
+        before = np.repeat((running - chance)[groups], np.diff(np.append(groups, into.size)))
+        return ends, into + np.minimum(running - before, 1.0), back, piece
 
 
 @lru_cache(maxsize=1)
-def _lattice(model: bytes, smoothing: float) -> Lattice:
-    return Lattice(model, smoothing)
+def _pieces(model: bytes, smoothing: float) -> Pieces:
+    return Pieces(model, smoothing)
 
 
-def _sampled(lattice: Lattice, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sampled(lattice: tuple, lengths: np.ndarray, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Backward sampling for many words at once: their pieces in order, and how many each has."""
-    upto, back, piece = (np.frombuffer(table, kind) for table, kind in ((lattice.upto, float), (lattice.back, np.int32), (lattice.piece, np.int32)))
-    open_, steps, counts = np.argsort(ends, kind="stable"), [], np.zeros(ends.size, np.int64)  # near tables are searched together
-    keys, first, at = keys[open_], ends[open_] >> 32, ends[open_] & 0xFFFFFFFF
+    ends, upto, back, piece = lattice
+    open_, steps, counts = np.argsort(words, kind="stable"), [], np.zeros(words.size, np.int64)  # near edges are searched together
+    keys, at = keys[open_], ends[words[open_]]
+    first = at - lengths[words[open_]]
     while open_.size:
-        keys = mix(keys + np.uint64(0x9E3779B97F4A7C15))
+        keys = mix(keys + np.uint64(BASE))
         draw = (keys >> np.uint64(12)).astype(float) / 2.0**52
-        edge = np.searchsorted(upto, at + draw * (1 - 1e-9), side="right")
+        edge = np.searchsorted(upto, at - 1 + draw * (1 - 1e-8), side="right")
         steps.append((open_, piece[edge]))
         counts[open_] += 1
         at = back[edge]
         more = at > first
         open_, at, first, keys = open_[more], at[more], first[more], keys[more]
-    last, out = np.cumsum(counts) - 1, np.empty(int(counts.sum()), np.int32)
-    for number, (words, pieces) in enumerate(steps):
-        out[last[words] - number] = pieces
+    last, out = np.cumsum(counts) - 1, np.empty(int(counts.sum()), np.int64)
+    for number, (own, pieces) in enumerate(steps):
+        out[last[own] - number] = pieces
     return out, counts
 
 
 def _encode(model: bytes, smoothing: float, seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lattice = _lattice(model, smoothing)
+    vocabulary = _pieces(model, smoothing)
     for batch in batches:
-        sizes = batch["text"].str.len().fillna(0).cumsum() // 2_000_000
+        sizes = batch["text"].str.len().fillna(0).cumsum() // TOGETHER
         for _, rows in batch.groupby(sizes):
-            if len(lattice) > KNOWN_WORDS:
-                lattice.restart()
-            ends = [np.array([lattice[word] for word in WORD.findall(" " + text)] if text else [], np.int64) for text in rows["text"]]
-            words = [own.size for own in ends]
-            places = np.concatenate([np.arange(n, dtype=np.uint64) for n in words])
-            keys = mix(np.repeat(rows["key"].to_numpy(np.int64).view(np.uint64), words) + np.uint64(seed)) + places
-            pieces, counts = _sampled(lattice, np.concatenate(ends), mix(keys))
-            cuts = np.concatenate(([0], np.cumsum(counts)))[np.cumsum(words)[:-1]]
-            made = [_spelled(lattice, own) for own in np.split(pieces, cuts)]
-            yield rows.drop(columns=["text", "key"]).assign(pieces=[None if text is None else own for text, own in zip(rows["text"], made, strict=True)])
-
-
-def _spelled(lattice: Lattice, pieces: np.ndarray) -> np.ndarray:
+            known: dict[str, int] = {}
+            words = [[known.setdefault(word, len(known)) for word in WORD.findall(" " + text)] if text else [] for text in rows["text"]]
+            counts = [len(own) for own in words]
+            pieces, cuts = np.empty(0, np.int64), np.zeros(len(rows) - 1, np.int64)
+            if known:
+                places = np.concatenate([np.arange(n, dtype=np.uint64) for n in counts])
+                keys = mix(np.repeat(rows["key"].to_numpy(np.int64).view(np.uint64), counts) + np.uint64(seed)) + places
+                flat = np.array(list(chain.from_iterable(words)))
+                lengths = np.array(list(map(len, known)))
+                pieces, made = _sampled(vocabulary.lattice(list(known)), lengths, flat, mix(keys))
+                cuts = np.concatenate(([0], np.cumsum(made)))[np.cumsum(counts)[:-1]]
+            own = [_spelled(vocabulary, part) for part in np.split(pieces, cuts)]
+            yield rows.drop(columns=["text", "key"]).assign(pieces=[None if text is None else ids for text, ids in zip(rows["text"], own, strict=True)])
+
+
+def _spelled(vocabulary: Pieces, pieces: np.ndarray) -> np.ndarray:
     if pieces.size and pieces.min() < 0:
-        runs = [[p] if p >= 0 else [lattice.bytes[b] for b in chr(-1 - p).encode("utf-8", "surrogatepass")] for p in pieces.tolist()]
+        runs = [[p] if p >= 0 else [vocabulary.bytes[b] for b in chr(-1 - p).encode("utf-8", "surrogatepass")] for p in pieces.tolist()]
         pieces = np.array([p for run in runs for p in run])
     return pieces.astype(np.int32)
 

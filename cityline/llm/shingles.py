@@ -15,7 +15,7 @@ _SPREAD = np.random.default_rng(20260101).integers(1, 2**63, 256, dtype=np.uint6
 _SPREAD[ord("A") : ord("Z") + 1] = _SPREAD[ord("a") : ord("z") + 1]
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _TOGETHER = 1 << 18
 
 
@@ -26,19 +26,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_BASE, 2 * _TOGETHER), _powers(pow(_BASE, -1, 2**64), 2 * _TOGETHER)
+_UP, _DOWN = powers(BASE, 2 * _TOGETHER), powers(pow(BASE, -1, 2**64), 2 * _TOGETHER)
 
 
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and a hash of its bytes: a difference of running sums, moved to the word's start."""
     codes = np.frombuffer(data, np.uint8)
-    up, down = (_UP, _DOWN) if len(data) < _UP.size else (_powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 2**64), len(data) + 1))
+    up, down = (_UP, _DOWN) if len(data) < _UP.size else (powers(BASE, len(data) + 1), powers(pow(BASE, -1, 2**64), len(data) + 1))
     blank = np.ones(codes.size + 2, bool)
     blank[1:-1] = _BLANK[codes]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
