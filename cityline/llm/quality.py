@@ -148,4 +148,6 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    return judge(docs).where("kept").select("row.*")
+    # A filter on a plain column would move below the counts and have them computed once more for every use.
+    judged = judge(docs).withColumn("place", F.monotonically_increasing_id())
+    return judged.where("kept and place >= 0").select("row.*")
