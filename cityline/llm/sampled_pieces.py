@@ -30,7 +30,7 @@ from cityline.llm.shingles import BASE, mix, powers
 
 SPACE = "▁"
 WORD = re.compile(" *[^ \n]+|\n| +")
-TOGETHER = 4_000_000  # characters sampled at once
+TOGETHER = 3_000_000  # characters sampled at once
 
 
 class Pieces:
@@ -48,10 +48,10 @@ class Pieces:
         sums = self._sums("".join(names))[0]
         hashes = (sums[starts[1:]] - sums[starts[:-1]]) * powers(pow(BASE, -1, 2**64), sums.size)[starts[:-1]]
         order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], np.array(ids)[order]
+        self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
         self.filled = np.zeros(1 << 20, bool)
         self.filled[self.hashes >> np.uint64(44)] = True
-        self.weights = smoothing * (-np.log(1 - scores) if ranks else scores)[order]
+        self.weights = (smoothing * (-np.log(1 - scores) if ranks else scores))[order].astype(np.float32)
 
     @staticmethod
     def _sums(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -81,15 +81,15 @@ class Pieces:
             same = self.hashes[place] == hashes[hit]
             found = place[same]
             hit[hit] = same
-            into.append(at[hit])
+            into.append(at[hit].astype(np.int32))
             piece.append(self.ids[found])
             weight.append(self.weights[found])
             if length == 1:  # spelled in bytes: a number below zero stands for several
                 other = at[~hit]
-                into.append(other)
-                piece.append(np.where(codes[other] < 128, self.bytes[codes[other] & 127], -1 - codes[other].astype(np.int64)))
-                weight.append(np.full(other.size, -20.0))
-            size.append(np.full(at.size if length == 1 else found.size, length))
+                into.append(other.astype(np.int32))
+                piece.append(np.where(codes[other] < 128, self.bytes[codes[other] & 127], -1 - codes[other].astype(np.int32)).astype(np.int32))
+                weight.append(np.full(other.size, -20.0, np.float32))
+            size.append(np.full(at.size if length == 1 else found.size, length, np.int32))
         into, size, piece, weight = map(np.concatenate, (into, size, piece, weight))
         order = np.argsort(into, kind="stable")
         into, back, piece, weight = into[order], into[order] + 1 - size[order], piece[order], weight[order]
