@@ -30,7 +30,7 @@ from cityline.llm.shingles import BASE, mix, powers
 
 SPACE = "▁"
 WORD = re.compile(" *[^ \n]+|\n| +")
-TOGETHER = 3_000_000  # characters sampled at once
+TOGETHER = 1_000_000  # characters sampled at once
 
 
 class Pieces:
