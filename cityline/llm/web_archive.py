@@ -6,7 +6,8 @@ of ``BLOCK_LINES`` lines; a sparse directory keeps the first key of each block.
 in the directory by binary search, the line in the block likewise, and reads only that range of the archive.
 
 Payloads of ``LEAST_SHARED`` bytes or more are stored once: the page with the largest id is the response and
-its equals are revisits that refer to it. A null page counts as empty, a null address has an empty key.
+its equals are revisits that refer to it. A null page counts as empty, a null address has an empty key, and
+a null id is written as ``-``. Ids are text inside the archive, so that a null among them changes no other.
 Every input row gives one record. Files of a task that was lost stay unread: only returned captures are indexed.
 """
 
@@ -23,12 +24,12 @@ from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_LINES = 3000
 LEAST_SHARED = 1000
-CAPTURE = "key string, page_id long, file string, offset long, length long"
+CAPTURE = "key string, page string, file string, offset long, length long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
@@ -40,19 +41,19 @@ def url_key(url: str | None) -> str:
     return quote(",".join(reversed(host.split("."))) + ")" + rest[cut:], safe="%/?&=,;:+!*'()@$~[]") if rest else ""
 
 
-def _line(key: str, page_id: int) -> str:
-    return f"{key} {page_id:020d}"
+def _page() -> Column:
+    return F.coalesce(F.col("page_id").cast("string"), F.lit("-"))
 
 
 def _record(row, stamp: str) -> bytes:
     """One WARC record: headers, then the HTTP response, whose body a revisit leaves out."""
     payload = (row.html or "").encode("utf-8", "surrogatepass")
-    revisit = not pd.isna(row.refers_to)
+    revisit = row.refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if revisit else http + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{row.page_id}>",
+        "WARC-Record-ID": f"<urn:page:{row.page}>",
         "WARC-Date": stamp,
         "WARC-Target-URI": quote(row.url or "", safe="%/?#&=,;:+!*'()@$~[]"),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.digest)).decode(),
@@ -61,7 +62,7 @@ def _record(row, stamp: str) -> bytes:
     }
     if revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields["WARC-Refers-To"] = f"<urn:page:{int(row.refers_to)}>"
+        fields["WARC-Refers-To"] = f"<urn:page:{row.refers_to}>"
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + body + b"\r\n\r\n"
 
 
@@ -74,9 +75,9 @@ def _write_archive(folder: str, stamp: str, batches: Iterator[pd.DataFrame]) ->
             for row in rows.itertuples():
                 data = gzip.compress(_record(row, stamp), 1)
                 out.write(data)
-                found.append((url_key(row.url), row.page_id, name, at, len(data)))
+                found.append((url_key(row.url), row.page, name, at, len(data)))
                 at += len(data)
-            yield pd.DataFrame(found, columns=["key", "page_id", "file", "offset", "length"])
+            yield pd.DataFrame(found, columns=["key", "page", "file", "offset", "length"])
 
 
 def _write_index(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +93,7 @@ def _write_index(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
             at, held = at + len(data), held[BLOCK_LINES:]
 
         for rows in batches:
-            held += [f"{_line(r.key, r.page_id)} {r.file} {r.offset} {r.length}" for r in rows.itertuples()]
+            held += [f"{r.key} {r.page} {r.file} {r.offset} {r.length}" for r in rows.itertuples()]
             while len(held) >= BLOCK_LINES:
                 block()
         if held:
@@ -111,22 +112,23 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     shared = pages.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
     shared.where("n > 1").drop("n").write.parquet(f"{folder}/shared")
     pages = pages.join(spark.read.parquet(f"{folder}/shared"), "digest", "left")
-    pages = pages.withColumn("refers_to", F.when(F.col("original") != F.col("page_id"), F.col("original")))
+    pages = pages.withColumn("refers_to", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).cast("string"))
     stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select("page_id", "url", "html", "digest", "refers_to")
+    pages = pages.select(_page().alias("page"), "url", "html", "digest", "refers_to")
     pages.mapInPandas(partial(_write_archive, f"{folder}/archive", stamp), CAPTURE).write.parquet(f"{folder}/captures")
-    captures = spark.read.parquet(f"{folder}/captures").repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    captures = spark.read.parquet(f"{folder}/captures").repartitionByRange("key", "page").sortWithinPartitions("key", "page")
     directory = captures.mapInPandas(partial(_write_index, f"{folder}/index"), "first string, file string, offset long, length long")
     directory.write.parquet(f"{folder}/directory")
 
 
-def _parsed(data: bytes, page_id: int, url: str | None) -> tuple:
+def _parsed(data: bytes, page: str, url: str | None) -> tuple:
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     original = fields.get("WARC-Refers-To")
+    page_id = None if page == "-" else int(page)
     return page_id, url, size, digest, fields["WARC-Type"], original and int(original[len("<urn:page:") : -1]), None if original else payload
 
 
@@ -151,15 +153,15 @@ def _look_up(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     firsts = entries["first"].tolist()
     for wanted in batches:
         found = []
-        for page_id, url in zip(wanted["page_id"], wanted["url"], strict=True):
-            line = _line(url_key(url), page_id)
+        for page, url in zip(wanted["page"], wanted["url"], strict=True):
+            line = f"{url_key(url)} {page}"
             number = max(0, bisect.bisect_left(firsts, line) - 1)
             while number < len(firsts) and firsts[number] <= line:
                 block = lines(number)
                 at = bisect.bisect_left(block, line)
                 while at < len(block) and block[at].startswith(line + " "):
                     _, file, offset, length = block[at].rsplit(" ", 3)
-                    found.append(_parsed(read(f"archive/{file}", int(offset), int(length)), page_id, url))
+                    found.append(_parsed(read(f"archive/{file}", int(offset), int(length)), page, url))
                     at += 1
                 number += 1
             if len(found) >= 500:
@@ -169,12 +171,12 @@ def _look_up(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def _frame(found: list[tuple]) -> pd.DataFrame:
-    made = pd.DataFrame(found, columns=[field.split()[0] for field in RECORD.split(", ")])
-    return made.astype({"refers_to": "Int64"})
+    made = pd.DataFrame(found, columns=[field.split()[0] for field in RECORD.split(", ")], dtype=object)
+    return made.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def read_captures(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
     """The records of the given ``url`` and ``page_id`` pairs; a pair that was captured twice gives two rows."""
-    wanted = wanted.select("page_id", "url").distinct()
-    ordered = wanted.repartitionByRange("url", "page_id").sortWithinPartitions("url", "page_id")
+    wanted = wanted.select(_page().alias("page"), "url").distinct()
+    ordered = wanted.repartitionByRange("url", "page").sortWithinPartitions("url", "page")
     return ordered.mapInPandas(partial(_look_up, folder), RECORD)

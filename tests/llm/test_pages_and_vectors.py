@@ -1,6 +1,7 @@
 """Web pages and embeddings: exact round trips and brute-force search."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 
@@ -55,6 +56,18 @@ def test_archive_gives_every_page_back(spark, scratch):
     assert [row["payload"] for row in one.collect()] == [b"page 2000"]
 
 
+def test_archive_takes_rows_without_id_or_address_and_repeated_rows(spark, scratch):
+    body = "same text " * 200
+    pages = [(7, None, body), (None, "http://a.org/", body), (None, None, None), (3, "http://a.org/", "x"), (3, "http://a.org/", "x"), (2**60 + 1, "", "y")]
+    frame = spark.createDataFrame([(*page, "z") for page in pages], "page_id long, url string, html string, digest string")
+    web_archive.write_archive(frame, f"{scratch}/odd")
+    got = web_archive.read_captures(spark, f"{scratch}/odd", frame).select("page_id", "url", "payload_bytes", "record_type", "refers_to").collect()
+    kinds = [("response", None), ("revisit", 7)] + [("response", None)] * 4
+    assert Counter(map(tuple, got)) == Counter((i, url, len(html or ""), *kind) for (i, url, html), kind in zip(pages, kinds, strict=True))
+    web_archive.write_archive(frame.limit(0), f"{scratch}/none")
+    assert web_archive.read_captures(spark, f"{scratch}/none", frame.limit(0)).count() == 0
+
+
 def test_neighbours_equal_brute_force(spark):
     chance = np.random.default_rng(2)
     points = chance.normal(size=(600, 16))
