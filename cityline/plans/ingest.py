@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions import is_blank, trim_spaces
 from ..schema import STAGING_COLUMNS
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.catalog import Tables, as_tables
 from ..sources.delivered import classify_records, rejected_units, staged_fields
+from ..sources.extracts import fits, read_extracts, staged_records
 
 STAGED_COLUMNS = (*STAGING_COLUMNS, "request_id_check")
 
@@ -78,9 +79,52 @@ def delivery_summary(spark: SparkSession, tables) -> DataFrame:
     ).orderBy("file_name")
 
 
+def source_import_report(spark: SparkSession, tables) -> DataFrame:
+    """Per source file: needed columns its header lacks, and records staged, too short or too long."""
+    records, headers = read_extracts(as_tables(spark, tables).get("source_lines"))
+    counts = {
+        "SourceRecords": F.col("field_count").isNotNull(),
+        "TooFewFields": F.col("field_count") < F.col("columns"),
+        "TooManyFields": F.col("field_count") > F.col("columns"),
+        "StagedRecords": fits(),
+    }
+    joined = headers.join(records, "file_name", "left")
+    return joined.groupBy("file_name").agg(
+        F.first("columns").alias("ColumnCount"),
+        F.first("missing").alias("MissingColumns"),
+        *(F.count_if(F.coalesce(test, F.lit(False))).alias(name) for name, test in counts.items()),
+    )
+
+
 # --------------------------------------------------------------------------- writers
 
 
+def write_source_staging(lines: DataFrame, folder: str) -> DataFrame:
+    """Stage source files by column name under the new folder ``folder``; returns the staging table.
+
+    ``staging`` gets the rows and ``rejects`` the records that do not fit, with their file, line and
+    field count. Raises if the two do not add up to the records read.
+    """
+    spark = lines.sparkSession
+    records, headers = read_extracts(lines)
+    records.write.parquet(f"{folder}/records")
+    headers.write.parquet(f"{folder}/headers")
+    records, headers = spark.read.parquet(f"{folder}/records"), spark.read.parquet(f"{folder}/headers")
+    staged_records(records, headers).write.parquet(f"{folder}/staging")
+    misfits = records.join(headers, "file_name", "left").where(~F.coalesce(fits(), F.lit(False)))
+    misfits.select(F.col("file_name").alias("source_file"), "source_line", "field_count", "record").write.parquet(f"{folder}/rejects")
+    staging = spark.read.parquet(f"{folder}/staging")
+    read, kept, apart = records.count(), staging.count(), spark.read.parquet(f"{folder}/rejects").count()
+    if read != kept + apart:
+        raise RuntimeError(f"{read} records were read, but {kept} staged and {apart} set apart")
+    return staging
+
+
+def stage_source_extract(spark: SparkSession, tables) -> DataFrame:
+    """The source's own files as staging rows, by column name, with all further fields."""
+    return write_source_staging(as_tables(spark, tables).get("source_lines"), work_dir(spark, "source-staging"))
+
+
 def write_staging(spark: SparkSession, lines: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
     """Parse delivered lines, write staging rows and rejects apart, and report the counts.
 

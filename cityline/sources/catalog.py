@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "request_extract",
     "extract_lines",
+    "source_lines",
     "agency",
     "problemcategory",
     "incident_location",

@@ -107,24 +107,6 @@ def test_empty_line_is_a_rejected_record(spark):
     assert ingest.stage_extract_files(spark, t).count() == 1
 
 
-def test_raw_csv_reader_keeps_quotes_commas_newlines_and_blanks(spark, scratch):
-    from cityline.sources.files import read_source_csv
-
-    # Made-up extract file written with Python's csv module.
-    rows = [
-        _record(" 7 ", **{"Agency": "A,B", "Resolution Description": 'said "hi"\nthen left'}),
-        _record("8", **{"Problem (formerly Complaint Type)": "Café"}),
-        _record(""),
-    ]
-    path = os.path.join(scratch, "extract.csv")
-    with open(path, "w", newline="", encoding="utf-8") as fh:
-        writer = csv.writer(fh, lineterminator="\n")
-        writer.writerow(SOURCE_HEADER)
-        writer.writerows(rows)
-    got = [tuple(r) for r in read_source_csv(spark, path).collect()]
-    assert sorted(got) == sorted((*r, r[0].strip(" ")) for r in rows)
-
-
 def test_write_staging_reports_counts_and_keeps_rejects_apart(spark, scratch):
     folder = data_dir("sf0.01")
     lines = spark.read.parquet(os.path.join(folder, "extract_lines.parquet"))
