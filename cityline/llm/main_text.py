@@ -5,6 +5,9 @@ calling it boilerplate, from the elements around it, its length and its links; t
 from a source and to a sink. Neighbouring blocks, and blocks of one parent element, are joined by further edges,
 so that a short paragraph goes with the article around it. The smallest cut splits the page in two.
 
+A form, or an element named like boilerplate, may also wrap the page itself. One that holds most of the text does not
+count as boilerplate if it is a form, or if the page's first article or main heading lies in it.
+
 References are decoded, white space inside a block becomes one space, and blocks are joined by an empty line.
 A null, empty or text-free page has an empty text. Every input row gives one output row.
 """
@@ -12,7 +15,7 @@ A null, empty or text-free page has an empty text. Every input row gives one out
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -22,17 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Elements whose text is never shown as prose.
-SILENT = frozenset("script style noscript template title svg math iframe object select option button textarea datalist".split())
-# Elements that run inside a line of text; every other element ends a block.
+SILENT = frozenset("script style noscript template title svg math iframe object select button textarea datalist".split())
+# Elements that run inside a line of text; every other element ends a block. Options, whose end tags may be left out, are silent by the list around them.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark optgroup option q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class, id or role, that speak for boilerplate or for an article.
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside menu dialog".split())
 ASIDE_WORDS = re.compile(
-    r"(?i)(?<![a-z])(ads?|adverts?|advertisements?|sponsor(ed)?|promo(tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|"
+    r"(?i)(?<![a-z])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without[-_])(ads?|adverts?|advertisements?|sponsor(ed)?|promo(tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|"
     r"widget|related|recommend(ed|ations)?|share|sharing|social|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|"
     r"signup|login|comments?|respond|replies|disqus|pagination|pager|toolbar|complementary|contentinfo|search)(?![a-z])"
 )
@@ -45,7 +48,8 @@ class Block:
     parent: int
     aside: bool
     article: bool
-    heading: bool
+    marks: tuple[int, ...]
+    heading: str
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -57,7 +61,8 @@ class Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
+        self.forms: set[int] = set()
         self.elements = self.silent = self.links = 0
         self.block: Block | None = None
 
@@ -74,12 +79,17 @@ class Reader(HTMLParser):
                 return
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self.open[-1][0] == tag:
                 self.open.pop()
-            _, _, aside, article = self.open[-1]
+            _, _, aside, article, marks = self.open[-1]
             words = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            aside = aside or tag in ASIDE or tag == "header" and not article or bool(words and ASIDE_WORDS.search(words) and tag not in ("body", "html"))
+            aside = aside or tag in ASIDE or tag == "header" and not article
             article = article or tag in ARTICLE or bool(words and ARTICLE_WORDS.search(words))
             self.elements += 1
-            self.open.append((tag, self.elements, aside, article))
+            named = bool(words and ASIDE_WORDS.search(words) and tag not in ("body", "html"))
+            if tag == "form" and not named:
+                self.forms.add(self.elements)
+            if tag == "form" or named:
+                marks = (*marks, self.elements)
+            self.open.append((tag, self.elements, aside, article, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT:
@@ -99,18 +109,33 @@ class Reader(HTMLParser):
         if self.block is None:
             if not data.strip():
                 return
-            tag, _, aside, article = self.open[-1]
-            self.block = Block(self.open[-2][1] if len(self.open) > 1 else 0, aside, article, tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            tag, _, aside, article, marks = self.open[-1]
+            heading = tag if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else ""
+            self.block = Block(self.open[-2][1] if len(self.open) > 1 else 0, aside, article, marks, heading)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         self.block.linked += self.links * len(data)
 
 
+def judge_marks(blocks: list[Block], forms: set[int]) -> None:
+    """Count blocks below a marked element as boilerplate, unless that element wraps the page."""
+    held: Counter[int] = Counter()
+    for block in blocks:
+        for mark in block.marks:
+            held[mark] += max(0, len(block.text) - block.linked)
+    total = sum(max(0, len(block.text) - block.linked) for block in blocks)
+    large = {mark for mark, size in held.items() if 2 * size > total}
+    leads = (block.marks for block in blocks if (block.article or block.heading == "h1") and not block.aside and large.issuperset(block.marks))
+    wrappers = large & forms | set(next(leads, ()))
+    for block in blocks:
+        block.aside = block.aside or not wrappers.issuperset(block.marks)
+
+
 def content_odds(block: Block) -> float:
     """How much more it costs to call the block boilerplate than to call it content."""
     size = len(block.text)
     odds = min(2.0, size / 60) - 1.0 - 4.0 * (block.linked / max(size, 1) > 0.5)
-    return odds - 12.0 * block.aside + 5.0 * block.article + 0.5 * block.heading
+    return odds - 12.0 * block.aside + 5.0 * block.article + 0.5 * bool(block.heading)
 
 
 def cut(odds: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -152,6 +177,7 @@ def extract(html: str | None, near: float = 0.5, sibling: float = 1.0) -> str:
     for block in reader.blocks:
         block.text = " ".join("".join(block.parts).split())
     blocks = [block for block in reader.blocks if block.text]
+    judge_marks(blocks, reader.forms)
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):

@@ -24,6 +24,18 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.extract(html) for html in (None, "", "<p> </p>", "<script>x")] == [""] * 4
 
 
+def test_main_text_keeps_articles_inside_forms_and_named_wrappers():
+    text = PARAGRAPH.strip()
+    article, both = f"<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>", f"{text}\n\n{text}"
+    side = "<div class=sidebar><p>Subscribe to our made-up letter, which tells you once a week what else we wrote.</p></div>"
+    assert main_text.extract(f"<form id=aspnetForm><div id=menu><a href=/>Home</a></div><div>{article}</div>{side}</form>") == both
+    assert main_text.extract(f"<div class='content has-sidebar'>{article}</div>{side}") == both
+    assert main_text.extract(f"<div id=banner><h1>Site</h1></div><div class='page share'><div class=entry>{article}</div>{side}</div>") == both
+    comments = f"<div id=comments>{'<article>' + article + '</article>'}{article}</div>"
+    assert main_text.extract(f"<div class='content no-sidebar'>{article}</div>{comments}") == both
+    assert main_text.extract(f"<form><select><option>One<option>Two</select></form><article>{article}</article>") == both
+
+
 def test_cut_is_smallest():
     chance = np.random.default_rng(1)
     for _ in range(50):
