@@ -1,9 +1,11 @@
 """Pack documents into training sequences of fixed length, next to documents that share their vocabulary.
 
-The tokenized table is cut into shards, runs of rows of about ``SHARD_TOKENS`` tokens. A shard gets a
-BM25 inverted index over token ids, with document frequencies counted over the whole table. Starting
-from a seed document, the unused documents most like it fill the rest of its window; the one that
-crosses the window's end goes on in the next window and is the next seed.
+The tokenized table is sorted by MinHashes that favour rare tokens, so that documents which share such
+tokens mostly lie together wherever they were stored, and cut into shards, runs of rows of about
+``SHARD_TOKENS`` tokens. A shard gets a BM25 inverted index over token ids, with document frequencies
+counted over the whole table. Starting from a seed document, the unused documents most like it, by all of
+its tokens, fill the rest of its window; the one that crosses the window's end goes on in the next window
+and is the next seed.
 
 Documents are cut at window ends, so windows are full. What is left of a shard goes into sequences whose
 lengths are powers of two, which need no padding. Every token lies in exactly one piece. A null text
@@ -28,7 +30,7 @@ from cityline.session import work_dir
 
 WINDOW = 4096
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 24
+KEYS = 3
 K1, B = 1.2, 0.75
 KNOWN_CHUNKS = 1_000_000
 
@@ -97,21 +99,37 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"token": held, "docs": counts[held]})
 
 
+def lexical_keys(ids: np.ndarray, rarity: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each row of ``draws`` one token of the text; two texts agree on it as often as their tokens, weighted by rarity, overlap."""
+    own = np.unique(ids)
+    return own[np.argmin(draws[:, own] / rarity[own] ** 2, axis=1)]
+
+
+def _keyed(rarity: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    draws = np.random.default_rng(0).exponential(size=(KEYS, rarity.size))
+    place = TaskContext.get().partitionId() << 40
+    for rows in batches:
+        keys = [lexical_keys(_ids(data, tokens), rarity, draws) for data, tokens in zip(rows["ids"], rows["tokens"], strict=True)]
+        found = np.array(keys, np.int64).reshape(-1, KEYS)
+        yield rows.assign(**{f"key{i}": found[:, i] for i in range(KEYS)}, place=np.arange(place, place + len(rows)))
+        place += len(rows)
+
+
 def retrieval_order(docs: list[np.ndarray], rarity: np.ndarray, mean_tokens: float, window: int) -> np.ndarray:
     """The order in which a shard's documents fill windows."""
     n = len(docs)
-    terms, owners, weights, queries = [], [], [], []
+    terms, owners, weights = [], [], []
     for i, ids in enumerate(docs):
         own, times = np.unique(ids, return_counts=True)
         weight = rarity[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * ids.size / mean_tokens))
         terms.append(own)
         owners.append(np.full(own.size, i))
         weights.append(weight)
-        queries.append(own[np.argsort(-weight, kind="stable")[:QUERY_TERMS]])
     term = np.concatenate(terms)
     by_term = np.argsort(term, kind="stable")
-    owner, weight = np.concatenate(owners)[by_term], np.concatenate(weights)[by_term]
-    bounds = np.searchsorted(term[by_term], np.arange(rarity.size + 1))
+    term, owner, weight = term[by_term], np.concatenate(owners)[by_term], np.concatenate(weights)[by_term]
+    bounds = np.searchsorted(term, np.arange(rarity.size + 1))
+    indexed = n
     lengths = np.array([ids.size for ids in docs])
     unused, order, filled, first = np.ones(n, bool), [], 0, 0
     seed = -1
@@ -124,7 +142,11 @@ def retrieval_order(docs: list[np.ndarray], rarity: np.ndarray, mean_tokens: flo
             order.append(seed)
             filled += int(lengths[seed])
         room = -filled % window
-        spans = [slice(bounds[t], bounds[t + 1]) for t in queries[seed]]
+        if n - len(order) < 0.8 * indexed:  # documents already placed leave the index
+            live = unused[owner]
+            term, owner, weight = term[live], owner[live], weight[live]
+            bounds, indexed = np.searchsorted(term, np.arange(rarity.size + 1)), n - len(order)
+        spans = [slice(bounds[t], bounds[t + 1]) for t in terms[seed]]
         seed = -1
         if not room:
             continue
@@ -209,4 +231,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     in_docs = np.zeros(int(frequency["token"].max()) + 1 if len(frequency) else 1)
     in_docs[frequency["token"].to_numpy(int)] = frequency["docs"]
     rarity = np.log1p((total - in_docs + 0.5) / (in_docs + 0.5))
-    return stored.mapInPandas(partial(_pack, rarity, (tokens or 1) / max(total, 1), window), PIECES)
+    keys = [f"key{i}" for i in range(KEYS)]
+    keyed = stored.mapInPandas(partial(_keyed, rarity), f"doc_id long, tokens long, ids binary, {' long, '.join(keys)} long, place long")
+    parts = max(1, round((tokens or 0) / SHARD_TOKENS))
+    near = keyed.repartitionByRange(parts, *keys, "place").sortWithinPartitions(*keys, "place")
+    return near.select("doc_id", "tokens", "ids").mapInPandas(partial(_pack, rarity, (tokens or 1) / max(total, 1), window), PIECES)
