@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityline.llm import (
+    collocations,
     language,
     licences,
     main_text,
@@ -98,3 +99,8 @@ def sample_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def scan_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices in every document, by licence family."""
     return licences.find_licences(Tables(spark, tables).get("documents"))
+
+
+def find_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(Tables(spark, tables).get("documents"))

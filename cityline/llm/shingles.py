@@ -35,12 +35,15 @@ def powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = powers(BASE, 2 * _TOGETHER), powers(pow(BASE, -1, 2**64), 2 * _TOGETHER)
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and a hash of its bytes: a difference of running sums, moved to the word's start."""
+def word_hashes(data: bytes, between: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and a hash of its bytes: a difference of running sums, moved to the word's start.
+
+    ``between`` marks the byte values that part words.
+    """
     codes = np.frombuffer(data, np.uint8)
     up, down = (_UP, _DOWN) if len(data) < _UP.size else (powers(BASE, len(data) + 1), powers(pow(BASE, -1, 2**64), len(data) + 1))
     blank = np.ones(codes.size + 2, bool)
-    blank[1:-1] = _BLANK[codes]
+    blank[1:-1] = between[codes]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(codes.size + 1, np.uint64)
@@ -48,7 +51,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def _together(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+def together(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
     held: list[bytes] = []
     size = 0
     for text in texts:
@@ -64,7 +67,7 @@ def _together(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
 
 def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of all its runs of ``words`` words."""
-    for held in _together(texts):
+    for held in together(texts):
         starts, hashes = word_hashes(b"\n".join(held))
         ends = np.searchsorted(starts, np.cumsum([len(data) + 1 for data in held]))
         runs = hashes[: max(0, hashes.size - words + 1)]
