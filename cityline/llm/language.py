@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityline.llm.batches import send_few_rows
+
 PLACES = 4096
 GRAMS = (1, 2, 3)
 
@@ -129,8 +131,15 @@ def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel | None:
     return LanguageModel(x, rows["lang"].to_numpy(object))
 
 
+def _few(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The same rows, a few at a time, as each one needs a long vector."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _predict(model: LanguageModel | None, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
+    for rows in _few(batches):
         langs, scores = np.full(len(rows), "und", object), np.zeros(len(rows))
         made = [None if text is None or model is None else features(text) for text in rows["text"]]
         known = np.array([x is not None for x in made], bool)
@@ -141,15 +150,20 @@ def _predict(model: LanguageModel | None, batches: Iterator[pd.DataFrame]) -> It
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row."""
+    send_few_rows(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(partial(_predict, model), "doc_id long, lang_pred string, score double")
 
 
 def _known(model: LanguageModel | None, least: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
+    for rows in _few(batches):
         found = pd.concat(_predict(model, iter([rows[["text"]]])))
         yield rows[((found["lang_pred"] != "und") & (found["score"] >= least)).to_numpy()]
 
 
 def keep_known(docs: DataFrame, model: LanguageModel | None, least: float = 0.3) -> DataFrame:
-    """The documents written in a language that the model knows, with their own columns."""
+    """The documents written in a language that the model knows, with their own columns.
+
+    A prediction that scores below ``least`` counts as unknown: such texts mix languages or are no prose.
+    """
+    send_few_rows(docs.sparkSession)
     return docs.mapInPandas(partial(_known, model, least), docs.schema)
