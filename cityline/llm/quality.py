@@ -39,13 +39,19 @@ def _left(pattern: str) -> Column:
     return F.char_length(F.regexp_replace("body", pattern, ""))
 
 
+def _forms(window: int) -> Column:
+    """Different words in each run of ``window`` words, summed, so that a text's length does not matter."""
+    runs = F.sequence(F.lit(0), F.floor((F.greatest(F.size("words"), F.lit(1)) - 1) / window).cast("int"))
+    return F.aggregate(runs, F.lit(0), lambda total, k: total + F.size(F.array_distinct(F.slice("words", k * window + 1, window))))
+
+
 RULES = (
     Rule("symbols", lambda: _share(F.col("n_symbols"), F.col("n_words"), 20)),
     Rule("repeated lines", lambda: _share(F.col("n_dup_lines"), F.size(F.split("body", "\n")), 50)),
     Rule("long words", lambda: F.col("word_chars") > F.col("n_words") * 25),
     Rule("capitals", lambda: _share(_left(r"[^\p{Lu}]+"), _left(r"[^\p{L}]+"), 60)),
     Rule("no letters", lambda: _share(F.col("word_chars") - _left(r"[^\p{L}]+"), F.col("word_chars"), 60)),
-    Rule("few word forms", lambda: (F.col("n_words") >= 50) & _share(F.col("n_words"), F.size(F.array_distinct("words")), 1200)),
+    Rule("few word forms", lambda: (F.col("n_words") >= 50) & _share(F.col("n_words"), _forms(100), 1200)),
 )
 
 
