@@ -14,7 +14,9 @@ Large buckets and clusters are dealt over many tasks as pairs of blocks, so no t
 unbounded group and no pair is lost. A task returns at most one link a member, never all pairs.
 
 Texts without words are linked with nothing. A document's component is the smallest
-``doc_id`` that it reaches. Repeated rows are copies of each other.
+``doc_id`` that it reaches. Repeated rows are copies of each other. A row without an id takes the
+component of its copies and does not stand for it. Of pairs right at 80%, about 1 in 38,000
+shares no band and is missed; pairs above that are missed less often still.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityline.llm.batches import send_few_rows
 from cityline.llm.components import connected_components
 from cityline.llm.shingles import mix, shingle_sets
 from cityline.session import work_dir
@@ -33,6 +36,7 @@ from cityline.session import work_dir
 BANDS, ROWS, BITS = 20, 4, 8
 HASHES = BANDS * ROWS
 BLOCK = 3000
+BROADCAST_ROWS = 2_000_000  # ids and cluster numbers of so many rows take some 50 MB
 _KEYS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -136,12 +140,20 @@ def _exact(percent: int):
     return run
 
 
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    """Written and read again, to be broadcast in joins while it has few enough rows, so that whole texts stay where they are."""
+    frame.write.parquet(folder)
+    frame = frame.sparkSession.read.parquet(folder)
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` (the document stands for its component) for every row.
 
     Two documents are linked when 100 * shared shingles >= ``percent`` * all shingles of both.
     """
     spark, base = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
+    send_few_rows(spark)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     made = "n_shingles long, print string, bits binary, keys array<long>, doc_id long"
     texts.mapInPandas(_describe(words), made).write.parquet(f"{base}/texts")
@@ -154,7 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keys = signatures.select("node", F.posexplode("keys").alias("band", "key"))
     buckets = _dealt(keys, ["band", "key"], 50_000, f"{base}/buckets").join(signatures.select("node", "bits"), "node")
     maybe = buckets.groupBy("share").applyInPandas(_estimated(percent / 100), "a long, b long")
-    clusters = connected_components(maybe)
+    clusters = _stored(connected_components(maybe), f"{base}/candidates")
 
     def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -171,11 +183,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of_class = classes.join(linked, "node", "left").select("print", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     labelled = described.select("doc_id", "n_shingles", "print").join(of_class, ["print", "n_shingles"], "left")
     component = F.coalesce("component_id", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each near-duplicate group, with its own columns; rows without an id stay."""
-    labels = near_duplicates(docs, words, percent)
-    dropped = labels.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, with its own columns; repeated rows and rows without an id are rows like any other."""
+    spark, base = docs.sparkSession, work_dir(docs.sparkSession, "distinct-documents")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key")).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    labels = near_duplicates(rows.select(F.col("key").alias("doc_id"), "doc.text"), words, percent)
+    dropped = _stored(labels.where(~F.col("kept")).select(F.col("doc_id").alias("key")), f"{base}/dropped")
+    return rows.join(dropped, "key", "left_anti").select("doc.*")
