@@ -22,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -29,12 +30,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityline.llm.batches import send_few_rows
 from cityline.session import work_dir
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 LETTERS = np.concatenate((np.arange(97, 123), np.arange(0xC0, 0x100)))
 MOST = 15  # a letter counts up to this often; more only blurs the boxes of very long words
 LEAF = 32
+HELD_WORDS = 200_000  # different words that a task counts before it passes them on
 CELL_WORDS, CELL_QUERIES, SAMPLE_WORDS = 20_000, 200_000, 50_000
 _COLUMN = np.zeros(256, np.intp)
 _COLUMN[LETTERS] = np.arange(LETTERS.size)
@@ -46,15 +49,19 @@ def lower_ascii(text: str) -> str:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        counts: Counter[str] = Counter()
-        for text in rows["text"]:
+    counts: Counter[str] = Counter()
+    for rows in chain(batches, [None]):
+        for text in () if rows is None else rows["text"]:
             counts.update(RUN.findall(lower_ascii(text or "")))
+        if rows is not None and len(counts) < HELD_WORDS:
+            continue
         yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+        counts.clear()
 
 
 def count_words(docs: DataFrame, letters: int = 5, least: int = 3) -> DataFrame:
     """``word`` and ``n``, its occurrences in ``text`` of all rows, for words of enough letters and occurrences."""
+    send_few_rows(docs.sparkSession)
     counted = docs.select("text").mapInPandas(_counted, "word string, n long")
     counted = counted.where(F.char_length("word") >= letters)
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -156,7 +163,7 @@ def near_words(codes: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarr
     for place, own in enumerate(leaves):
         members[place, : own.size] = own
     halves, other_halves = _halves(codes, 0), _halves(others, more)
-    at_once = max(1, 2_000_000 // (LEAF * (1 + length // 32)))
+    at_once = max(1, 500_000 // (LEAF * (1 + length // 32)))
     for queries, boxes in within(_points(codes), low, high, 2 - more):
         for first in range(0, queries.size, at_once):
             other = members[boxes[first : first + at_once]].ravel()
