@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityline.llm.batches import gathered, send_few_rows
 from cityline.llm.shingles import mix, together, word_hashes
 from cityline.session import work_dir
 
@@ -84,7 +85,7 @@ def _words(texts: pd.Series, seed: int) -> tuple[np.ndarray, np.ndarray, pd.Data
 
 def _stripes(buckets: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Parts of stripes, one row for each bucket and prefix length; length 0 carries the words themselves."""
-    for rows in batches:
+    for rows in gathered(batches):
         for lang, texts in rows.groupby("lang")["text"]:
             words, joined, table = _words(texts, crc32(lang.encode()))
             if not words.size:
@@ -156,6 +157,7 @@ def _frequent(least: int):
 
 def count_phrases(docs: DataFrame, least: int, folder: str) -> DataFrame:
     """Words, pairs and triples of words that occur ``least`` times, and the words of each language, as a stored table."""
+    send_few_rows(docs.sparkSession)
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     stripes = rows.mapInPandas(partial(_stripes, buckets), _SENT).repartition(buckets, "bucket")
