@@ -1,7 +1,7 @@
 """Turning staged text into a typed request batch and checking it against the stored model.
 
 The DataFrame-level functions here (``type_requests``, ``find_new_*``,
-``assign_surrogate_ids``, ``build_fact_rows`` and the guards) are the steps of
+``match_members``, ``fact_rows`` and the guards) are the steps of
 one load batch; the loader in :mod:`cityline.plans.loader` chains them. The
 ``(spark, tables)`` functions run one step over the whole extract as a job.
 
@@ -28,7 +28,7 @@ from ..functions import (
 from ..operators.grouping import fold_groups
 from ..operators.keys import assign_surrogate_ids, natural_key_match
 from ..schema import CATEGORY_KEY, LENGTH_LIMITS, LOCATION_KEY, RESOLUTION_BYTE_LIMIT, TYPED_COLUMNS
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, write_and_read
 from ..sources.catalog import Tables, as_tables
 
 # The one agency name fixed by rule: code DHS always carries this name.
@@ -250,16 +250,6 @@ def find_new_locations(batch: DataFrame, incident_location: DataFrame) -> DataFr
     return find_new_members(batch, incident_location, LOCATION_COLUMNS)
 
 
-def extend_dimension(stored: DataFrame, new_with_ids: DataFrame, id_col: str, columns: dict[str, str]) -> DataFrame:
-    """Stored members plus the new ones, in the stored (snake_case) shape."""
-    new = new_with_ids.select(F.col(id_col).alias(_snake_id(id_col)), *[F.col(k).alias(v) for k, v in columns.items()])
-    return stored.select(_snake_id(id_col), *columns.values()).unionByName(new)
-
-
-def _snake_id(id_col: str) -> str:
-    return {"CategoryID": "category_id", "LocationID": "location_id"}[id_col]
-
-
 def max_id(stored: DataFrame, id_col: str) -> DataFrame:
     """One-row frame with the largest stored ID (0 when empty)."""
     return stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("start_after"))
@@ -275,88 +265,52 @@ def unstored_requests(batch: DataFrame, servicerequest: DataFrame) -> DataFrame:
     return with_id.join(stored, with_id["RequestID"] == stored["request_id"], "left_anti")
 
 
-def _id_lookup(
-    batch: DataFrame, dimension: DataFrame, id_col: str, out_id: str, columns: dict[str, str]
-) -> DataFrame:
-    """(raw batch tuple, matched dimension ID) for every distinct tuple of the batch.
-
-    Matching is on the natural key (folded text, exact decimals, NULL equal to
-    NULL); a key stored twice yields two rows, a key not stored yields none.
-    """
-    keys = list(columns)
-    exact = [k for k in keys if k in ("Latitude", "Longitude")]
-    tuples = batch.select(*keys).distinct()
-    dim = dimension.select(F.col(id_col).alias(out_id), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
-    cond = natural_key_match(tuples, dim, keys, {k: f"s_{k}" for k in keys}, exact)
-    return dim.join(tuples, cond, "inner").select(*keys, out_id)
-
-
-def build_fact_rows(
-    batch: DataFrame,
-    categories: DataFrame,
-    locations: DataFrame,
-    servicerequest: DataFrame,
-) -> DataFrame:
-    """Fact rows for unstored requests, with category and location IDs looked up by natural key.
-
-    ``categories`` and ``locations`` are the stored dimensions extended with the
-    batch's new members. IDs are looked up once per distinct batch tuple, then
-    joined back to the rows on the exact tuple values (a plain hash join). A
-    natural key stored twice repeats the row and a key not found drops it; the
-    mapping check compares the count with the expected one.
-    """
-    new = unstored_requests(batch, servicerequest)
-    cat_ids = _id_lookup(new, categories, "category_id", "CategoryID", CATEGORY_COLUMNS)
-    loc_ids = _id_lookup(new, locations, "location_id", "LocationID", LOCATION_COLUMNS)
-    joined = new.join(cat_ids, [new[k].eqNullSafe(cat_ids[k]) for k in CATEGORY_COLUMNS], "inner").select(
-        new["*"], cat_ids["CategoryID"]
-    )
-    joined = joined.join(loc_ids, [joined[k].eqNullSafe(loc_ids[k]) for k in LOCATION_COLUMNS], "inner").select(
-        joined["*"], loc_ids["LocationID"]
-    )
-    return joined.select(*FACT_COLUMNS)
-
-
-def resolve_members(
+def match_members(
     batch: DataFrame, stored: DataFrame, id_col: str, out_id: str, columns: dict[str, str]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Match the batch's distinct natural-key tuples against a stored dimension in one scan.
+) -> tuple[DataFrame, DataFrame]:
+    """Match the batch's distinct natural-key tuples with a stored dimension once; what matches nothing gets a new ID.
 
-    Returns (stored_lookup, unmatched, new_members): raw batch tuples with the
-    stored IDs they match (kept in memory, as it is read twice), the raw tuples
-    that match nothing, and those folded into new members shown by their
-    smallest spelling.
+    Returns ``lookup``, one row for each tuple as the batch spells it with the array ``ids`` of
+    all members that hold its natural key, and ``new``, the new members with their IDs, each shown by its
+    smallest spelling. Text compares folded, decimals exactly, and NULL equals NULL.
     """
     keys = list(columns)
     exact = [k for k in keys if k in ("Latitude", "Longitude")]
     text = [k for k in keys if k not in exact]
     raw = batch.select(*keys).distinct()
-    dim = stored.select(F.col(id_col).alias(out_id), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
+    dim = stored.select(F.col(id_col).alias("__id"), *[F.col(v).alias(f"s_{k}") for k, v in columns.items()])
     cond = natural_key_match(raw, dim, keys, {k: f"s_{k}" for k in keys}, exact)
-    stored_lookup = dim.join(raw, cond, "inner").select(*keys, out_id).persist()
-    matched = stored_lookup.select(*keys).distinct()
-    unmatched = raw.join(matched, [raw[k].eqNullSafe(matched[k]) for k in keys], "left_anti")
-    return stored_lookup, unmatched, _fold_tuple(unmatched, keys, text, exact)
+    ids = F.collect_list("__id").alias("ids")  # the few copies of one stored natural key
+    matched = raw.join(dim, cond, "left").groupBy(*keys).agg(ids).checkpoint(eager=True)
+    unmatched = matched.where(F.size("ids") == 0).select(*keys)
+    new = assign_surrogate_ids(_fold_tuple(unmatched, keys, text, exact), max_id(stored, id_col), out_id, keys)
+    members = new.select(out_id, *[F.col(k).alias(f"s_{k}") for k in keys])
+    found = unmatched.join(members, natural_key_match(unmatched, members, keys, {k: f"s_{k}" for k in keys}, exact))
+    lookup = matched.where(F.size("ids") > 0).unionByName(found.select(*keys, F.array(out_id).alias("ids")))
+    return lookup, new
 
 
-def new_member_lookup(unmatched: DataFrame, new_members: DataFrame, out_id: str, columns: dict[str, str]) -> DataFrame:
-    """Raw unmatched tuples with the IDs just given to their (folded) new members."""
-    keys = list(columns)
-    exact = [k for k in keys if k in ("Latitude", "Longitude")]
-    members = new_members.select(out_id, *[F.col(k).alias(f"s_{k}") for k in keys])
-    cond = natural_key_match(unmatched, members, keys, {k: f"s_{k}" for k in keys}, exact)
-    return unmatched.join(members, cond, "inner").select(*keys, out_id)
+def with_member_ids(rows: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:
+    """Batch rows with ``CategoryIDs`` and ``LocationIDs``, the matching members; NULL where there is none.
 
+    The lookups of :func:`match_members` hold every tuple once, so no row is lost or repeated here.
+    """
+    for lookup, columns, ids in ((categories, CATEGORY_COLUMNS, "CategoryIDs"), (locations, LOCATION_COLUMNS, "LocationIDs")):
+        named = lookup.select(*[F.col(k).alias(f"member_{k}") for k in columns], F.col("ids").alias(ids))
+        same = [F.col(k).eqNullSafe(F.col(f"member_{k}")) for k in columns]
+        rows = rows.join(named, same, "left").drop(*[f"member_{k}" for k in columns])
+    return rows
+
+
+def mapped_count() -> Column:
+    """Fact rows that a row of :func:`with_member_ids` stands for: one for each pair of matching members."""
+    return F.coalesce(F.size("CategoryIDs") * F.size("LocationIDs"), F.lit(0)).cast("bigint")
 
-def attach_ids(rows: DataFrame, category_lookup: DataFrame, location_lookup: DataFrame) -> DataFrame:
-    """Fact rows from batch rows and (raw tuple, ID) lookups, joined on exact raw values."""
-    joined = rows.join(
-        category_lookup, [rows[k].eqNullSafe(category_lookup[k]) for k in CATEGORY_COLUMNS], "inner"
-    ).select(rows["*"], category_lookup["CategoryID"])
-    joined = joined.join(
-        location_lookup, [joined[k].eqNullSafe(location_lookup[k]) for k in LOCATION_COLUMNS], "inner"
-    ).select(joined["*"], location_lookup["LocationID"])
-    return joined.select(*FACT_COLUMNS)
+
+def fact_rows(mapped: DataFrame) -> DataFrame:
+    """Fact rows, one for each pair of a matching category and a matching location."""
+    pairs = mapped.withColumn("CategoryID", F.explode("CategoryIDs")).withColumn("LocationID", F.explode("LocationIDs"))
+    return pairs.select(*FACT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- jobs over the whole extract
@@ -372,12 +326,10 @@ def typed_requests(spark: SparkSession, tables) -> DataFrame:
 
 
 def standardize_agency_names(spark: SparkSession, tables) -> DataFrame:
-    """The stored agency dimension with the fixed agency name applied."""
+    """The agency dimension rewritten, in a new folder, with the fixed agency name applied."""
     a = as_tables(spark, tables).agency
-    return a.select(
-        F.col("agency_code").alias("AgencyCode"),
-        standard_agency_name("agency_code", "agency_name").alias("AgencyName"),
-    )
+    named = a.select("agency_code", standard_agency_name("agency_code", "agency_name").alias("agency_name"))
+    return write_and_read(named, "agency").select(F.col("agency_code").alias("AgencyCode"), F.col("agency_name").alias("AgencyName"))
 
 
 def key_roundtrip_violations(spark: SparkSession, tables) -> DataFrame:
@@ -411,11 +363,15 @@ def new_locations(spark: SparkSession, tables) -> DataFrame:
 
 
 def assign_category_ids(spark: SparkSession, tables) -> DataFrame:
-    """New category members with fresh IDs above the largest stored category_id."""
+    """New category members with fresh IDs, written as an addition to the stored dimension.
+
+    The addition has the stored table's columns, so reading both folders gives the extended dimension.
+    """
     t = as_tables(spark, tables)
     new = find_new_categories(_batch(t), t.problemcategory)
-    out = assign_surrogate_ids(new, max_id(t.problemcategory, "category_id"), "CategoryID", list(CATEGORY_KEY))
-    return out.select("CategoryID", "Problem", "ProblemDetail")
+    new = assign_surrogate_ids(new, max_id(t.problemcategory, "category_id"), "CategoryID", list(CATEGORY_KEY))
+    stored = write_and_read(new.select(F.col("CategoryID").alias("category_id"), *[F.col(k).alias(v) for k, v in CATEGORY_COLUMNS.items()]), "problemcategory")
+    return stored.select(F.col("category_id").alias("CategoryID"), *[F.col(v).alias(k) for k, v in CATEGORY_COLUMNS.items()])
 
 
 def new_request_count(spark: SparkSession, tables) -> DataFrame:
@@ -424,46 +380,27 @@ def new_request_count(spark: SparkSession, tables) -> DataFrame:
     return unstored_requests(_batch(t), t.servicerequest).agg(F.count(F.lit(1)).alias("ExpectedRequests"))
 
 
-def _extended_dimensions(t: Tables, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    new_cats = assign_surrogate_ids(
-        find_new_categories(batch, t.problemcategory),
-        max_id(t.problemcategory, "category_id"),
-        "CategoryID",
-        list(CATEGORY_KEY),
-    )
-    new_locs = assign_surrogate_ids(
-        find_new_locations(batch, t.incident_location),
-        max_id(t.incident_location, "location_id"),
-        "LocationID",
-        list(LOCATION_KEY),
-    )
-    cats = extend_dimension(t.problemcategory, new_cats, "CategoryID", CATEGORY_COLUMNS)
-    locs = extend_dimension(t.incident_location, new_locs, "LocationID", LOCATION_COLUMNS)
-    return cats, locs
-
-
-def _materialized_batch(spark: SparkSession, t: Tables) -> DataFrame:
-    """The typed batch, checkpointed once because several lookups read it."""
+def map_new_requests(spark: SparkSession, t: Tables, batch: DataFrame) -> DataFrame:
+    """The batch's unstored requests with the members they belong to (see :func:`with_member_ids`)."""
     ensure_checkpoint_dir(spark)
-    return _batch(t).checkpoint(eager=True)
+    batch = batch.checkpoint(eager=True)  # read by both lookups and the requests
+    categories, _ = match_members(batch, t.problemcategory, "category_id", "CategoryID", CATEGORY_COLUMNS)
+    locations, _ = match_members(batch, t.incident_location, "location_id", "LocationID", LOCATION_COLUMNS)
+    return with_member_ids(unstored_requests(batch, t.servicerequest), categories, locations)
 
 
 def new_requests(spark: SparkSession, tables) -> DataFrame:
     """Fact rows for the batch's unstored requests, with IDs looked up by natural key."""
     t = as_tables(spark, tables)
-    batch = _materialized_batch(spark, t)
-    cats, locs = _extended_dimensions(t, batch)
-    return build_fact_rows(batch, cats, locs, t.servicerequest)
+    return fact_rows(map_new_requests(spark, t, _batch(t)))
 
 
 def mapping_count_check(spark: SparkSession, tables) -> DataFrame:
     """Expected against mapped request counts; a difference aborts a batch."""
     t = as_tables(spark, tables)
-    batch = _materialized_batch(spark, t)
-    cats, locs = _extended_dimensions(t, batch)
-    expected = unstored_requests(batch, t.servicerequest).agg(F.count(F.lit(1)).alias("ExpectedRequests"))
-    inserted = build_fact_rows(batch, cats, locs, t.servicerequest).agg(F.count(F.lit(1)).alias("InsertedRequests"))
-    return expected.crossJoin(inserted)
+    return map_new_requests(spark, t, _batch(t)).agg(
+        F.count(F.lit(1)).alias("ExpectedRequests"), F.coalesce(F.sum(mapped_count()), F.lit(0)).alias("InsertedRequests")
+    )
 
 
 def changed_request_report(spark: SparkSession, tables) -> DataFrame:

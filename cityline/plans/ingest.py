@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import is_blank, trim_spaces
 from ..schema import STAGING_COLUMNS
-from ..session import ensure_checkpoint_dir, work_dir
+from ..session import ensure_checkpoint_dir, work_dir, write_and_read
 from ..sources.catalog import Tables, as_tables
 from ..sources.delivered import classify_records, rejected_units, staged_fields
 from ..sources.extracts import fits, read_extracts, staged_records
@@ -31,8 +31,15 @@ def parsed_staging_rows(lines: DataFrame) -> DataFrame:
 
 
 def stage_extract_files(spark: SparkSession, tables) -> DataFrame:
-    """Parse delivered files into staging rows with a trimmed key; bad headers and misfits are left out."""
-    return parsed_staging_rows(as_tables(spark, tables).extract_lines)
+    """Delivered files as a written staging table with a trimmed key; bad headers and misfits are kept apart.
+
+    Raises if staged and rejected records do not add up to the records read.
+    """
+    folder = work_dir(spark, "staging")
+    counts = write_staging(spark, as_tables(spark, tables).extract_lines, f"{folder}/staging", f"{folder}/rejects").first()
+    if counts["SourceRecords"] != counts["StagedRows"] + counts["RejectedRecords"]:
+        raise RuntimeError(f"records went missing while staging: {counts.asDict()}")
+    return spark.read.parquet(f"{folder}/staging")
 
 
 def import_rejects(spark: SparkSession, tables) -> DataFrame:
@@ -49,9 +56,13 @@ def missing_from_staging(records: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def reconcile_staging(spark: SparkSession, tables) -> DataFrame:
-    """Delivered records whose key is not yet staged, each distinct record once."""
+    """Append delivered records whose key is not yet staged, each distinct record once; returns what was appended.
+
+    The staging table is only read: the additions get a folder of their own, which belongs to it from then on.
+    """
     t = as_tables(spark, tables)
-    return missing_from_staging(parsed_staging_rows(t.extract_lines), t.request_extract)
+    missing = missing_from_staging(parsed_staging_rows(t.extract_lines), t.request_extract)
+    return write_and_read(missing, "request_extract_additions")
 
 
 def delivery_summary(spark: SparkSession, tables) -> DataFrame:
@@ -128,8 +139,9 @@ def stage_source_extract(spark: SparkSession, tables) -> DataFrame:
 def write_staging(spark: SparkSession, lines: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
     """Parse delivered lines, write staging rows and rejects apart, and report the counts.
 
-    Returns one row: SourceRecords (all data records read), StagedRows (rows in the
-    written staging table) and RejectedUnits (rows in the reject table).
+    Returns one row: SourceRecords (data records of files with a good header), StagedRows (rows in the
+    written staging table), RejectedUnits (rows in the reject table) and RejectedRecords (those of them
+    that are records, not whole files).
     """
     ensure_checkpoint_dir(spark)
     classified = classify_records(lines).checkpoint(eager=True)
@@ -137,7 +149,9 @@ def write_staging(spark: SparkSession, lines: DataFrame, staging_path: str, reje
     rejected_units(classified).write.parquet(rejects_path)
     source = classified.where(F.col("file_ok") & ~F.col("is_header")).agg(F.count(F.lit(1)).alias("SourceRecords"))
     staged = spark.read.parquet(staging_path).agg(F.count(F.lit(1)).alias("StagedRows"))
-    rejected = spark.read.parquet(rejects_path).agg(F.count(F.lit(1)).alias("RejectedUnits"))
+    rejected = spark.read.parquet(rejects_path).agg(
+        F.count(F.lit(1)).alias("RejectedUnits"), F.count_if(F.col("Reason") == "field_count").alias("RejectedRecords")
+    )
     return source.crossJoin(staged).crossJoin(rejected)
 
 
@@ -163,13 +177,11 @@ def append_missing_records(spark: SparkSession, lines: DataFrame, staging_path:
 
 
 def write_key_ordered_staging(staging: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write staging range-partitioned and sorted by trimmed key.
+    """Write staging range-partitioned and sorted by its trimmed key, which is stored as ``RequestID_Check``.
 
-    Batches select key ranges, so with key-ordered files Parquet min/max
-    statistics let each batch skip the row groups outside its range.
+    Batches select key ranges, so Parquet's smallest and largest keys let each batch skip the row groups outside its range.
     """
     spark = staging.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = trim_spaces("unique_key")
-    ordered = staging.withColumn("__key", key).repartitionByRange(n, "__key").sortWithinPartitions("__key")
-    ordered.drop("__key").write.parquet(path)
+    keyed = staging.withColumn("RequestID_Check", trim_spaces("unique_key"))
+    keyed.repartitionByRange(n, "RequestID_Check").sortWithinPartitions("RequestID_Check").write.parquet(path)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects. Wall-clock arithmetic never depends on the zone,
 # but pinning UTC keeps displayed timestamps stable.
@@ -55,3 +55,10 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint area for one run of a job."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_read(frame: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table into a new folder of the shared work area, and return the stored rows."""
+    path = os.path.join(work_dir(frame.sparkSession, name), f"{name}.parquet")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over delivered CSV files landing in a folder.
 
-Each delivered file is read whole (``wholetext``), so a micro-batch always holds
+Files are read as lines, a large one by several tasks, and a micro-batch always holds
 complete files and the batch parser applies unchanged inside ``foreachBatch``.
 A landing folder may be flat or laid out as ``file_name=<delivered name>/``
 sub-folders; the delivered name comes from that partition value when present,
@@ -10,7 +10,7 @@ Sinks only ever add files: each micro-batch writes a fresh ``part=<epoch>-<id>``
 folder, and readers remove what a replayed micro-batch wrote twice (rejects are
 unique per file and line, quality counters per file, appended records are
 distinct, intake keeps each key's earliest time). The model load tags its
-checkpoint row with the stream epoch and skips an epoch already committed. So a
+checkpoint row with the stream epoch and skips an epoch already finished. So a
 micro-batch replayed after a failure, or a stream restarted from its
 checkpoint, never counts a file twice, and nothing is overwritten or deleted.
 """
@@ -21,7 +21,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ from ..functions import (
     trim_spaces,
 )
 from ..plans.ingest import STAGED_COLUMNS
-from ..plans.loader import ModelStore, load_rows
+from ..plans.loader import LoadTarget, load_rows
 from ..schema import STAGING_COLUMNS
 from ..session import ensure_checkpoint_dir
 from ..sources.delivered import classify_records, rejected_units, staged_fields
@@ -78,35 +78,40 @@ def _has_name_folders(spark: SparkSession, landing_dir: str) -> bool:
 def read_delivered_files(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, by_name_folders: bool | None = None
 ) -> DataFrame:
-    """A stream of whole delivered files: file_name, content, arrived_at (the file's modification time).
+    """A stream of the lines of delivered files: file_name, line, split (where its part of the file starts) and arrived_at.
 
-    ``by_name_folders`` says whether files sit in ``file_name=<name>/`` folders;
+    A micro-batch holds whole files, each read by as many tasks as its size asks for; ``arrived_at`` is its
+    modification time. ``by_name_folders`` says whether files sit in ``file_name=<name>/`` folders;
     when None it is detected from the folder as it is when the stream starts.
     """
     if by_name_folders is None:
         by_name_folders = _has_name_folders(spark, landing_dir)
     schema = _FILES_SCHEMA if by_name_folders else T.StructType([T.StructField("value", T.StringType())])
-    reader = spark.readStream.format("text").option("wholetext", True).schema(schema)
+    reader = spark.readStream.format("text").option("lineSep", "\n").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir)
     name = F.col("file_name") if by_name_folders else F.col("_metadata.file_name")
-    return files.select(
+    return reader.load(landing_dir).select(
         name.alias("file_name"),
-        F.col("value").alias("content"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
     )
 
 
 def delivered_lines(files: DataFrame) -> DataFrame:
-    """Whole files to physical lines (file_name, line_no, line, arrived_at); a final newline ends the last line."""
-    parts = F.split(F.col("content"), "\n", -1)
-    parts = F.when(
-        (F.size(parts) > 1) & (F.element_at(parts, -1) == F.lit("")), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
-    exploded = files.select("file_name", "arrived_at", F.posexplode(parts).alias("pos", "line"))
-    return exploded.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "arrived_at"
+    """Number the lines of each file: file_name, line_no, line, arrived_at.
+
+    Lines of one split are read in order by one task, so they are counted there; the lines of earlier
+    splits of the file are then added.
+    """
+    within = Window.partitionBy("file_name", "split").orderBy("place")
+    lines = files.withColumn("place", F.monotonically_increasing_id()).withColumn("in_split", F.row_number().over(within))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = files.groupBy("file_name", "split").agg(F.count(F.lit(1)).alias("lines"))
+    splits = splits.select("file_name", "split", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("before") + F.col("in_split")).cast("bigint").alias("line_no"), "line", "arrived_at"
     )
 
 
@@ -117,7 +122,7 @@ def run_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start ``handler`` on each micro-batch of whole files; returns the StreamingQuery."""
+    """Start ``handler`` on each micro-batch of files; returns the StreamingQuery."""
     writer = files.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
@@ -273,7 +278,7 @@ def read_monthly_intake(spark: SparkSession, keys_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- loading into the model
 
 
-def load_handler(store: ModelStore) -> Callable[[DataFrame, int], None]:
+def load_handler(target: LoadTarget) -> Callable[[DataFrame, int], None]:
     """Load each micro-batch's records into the model, once per stream and epoch.
 
     A stream is known by the query ID in its checkpoint folder, so a restart skips what it
@@ -284,14 +289,10 @@ def load_handler(store: ModelStore) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with store.held():
-            store.refresh()
-            if store.epoch_committed(stream_id, epoch_id):
-                return
-            records = staged_fields(classify_records(delivered_lines(batch))).select(*STAGING_COLUMNS)
-            committed = store.committed()
-            prev = store.progress(committed)
-            load_rows(store, records, committed + 1, prev, keep_last_key=True, stream=(stream_id, epoch_id))
+        if target.epoch_finished(stream_id, epoch_id):
+            return
+        records = staged_fields(classify_records(delivered_lines(batch))).select(*STAGING_COLUMNS)
+        load_rows(target, records, target.progress(), keep_last_key=True, stream=(stream_id, epoch_id))
 
     return handle
 

@@ -1,4 +1,4 @@
-"""Faults that must not lose data: stray quotes, several streams into one model, abandoned locks, mixed spellings."""
+"""Faults that must not lose data: stray quotes, several streams into one model, mixed spellings."""
 
 import csv
 import io
@@ -8,7 +8,7 @@ import pytest
 
 from cityline.functions.text import folded
 from cityline.operators.ranking import dense_rank_within, peer_count_rank
-from cityline.plans.loader import LoaderBusy, ModelStore
+from cityline.plans.loader import PROGRESS_ROW_SCHEMA, LoadTarget
 from cityline.sources.catalog import Tables
 from cityline.sources.delivered import assemble_records, field_count
 
@@ -36,23 +36,12 @@ def test_quotes_open_fields_only_where_they_start(spark, block_lines):
     assert got == [len(fields) for fields in csv.reader(io.StringIO("\n".join(LINES), newline=""))]
 
 
-def test_streams_are_told_apart_and_locks_expire(spark, scratch):
-    store = ModelStore(spark, Tables(spark, scratch), os.path.join(scratch, "target"), lease_seconds=2)
-    store.begin_attempt()
-    row = spark.createDataFrame([(1, "9", 1, 1, "one", 0)], "load_id bigint, last_source_key string, source_rows_processed bigint, requests_inserted bigint, stream_id string, stream_epoch bigint")
-    store.commit(1, row)
-    assert store.epoch_committed("one", 0)
-    assert not store.epoch_committed("two", 0)
-    with store.held(), pytest.raises(LoaderBusy), store.held():
-        pass
-    os.makedirs(os.path.join(scratch, "target", "_locks"), exist_ok=True)
-    abandoned = os.path.join(scratch, "target", "_locks", "7")
-    open(abandoned, "w").close()
-    with pytest.raises(LoaderBusy), store.held():
-        pass
-    os.utime(abandoned, (1, 1))
-    with store.held():
-        pass
+def test_streams_are_told_apart(spark, scratch):
+    target = LoadTarget(spark, Tables(spark, scratch), os.path.join(scratch, "target"))
+    assert not target.epoch_finished("one", 0)
+    target.write("load_progress", 1, spark.createDataFrame([(1, "9", 1, 1, "one", 0)], PROGRESS_ROW_SCHEMA))
+    assert target.epoch_finished("one", 0)
+    assert not target.epoch_finished("two", 0)
 
 
 def test_spellings_of_a_borough_share_one_ranking(spark):

@@ -6,7 +6,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cityline.plans.loader import BatchRejected, ModelStore, load_relational_batches, next_key_batch_rows, rebuild_model
+from cityline.plans.ingest import write_key_ordered_staging
+from cityline.plans.loader import (
+    BatchRejected,
+    LoadTarget,
+    batch_bounds,
+    load_relational_batches,
+    next_key_batch_rows,
+    rebuild_model,
+)
 from cityline.schema import (
     AGENCY_SCHEMA,
     CATEGORY_SCHEMA,
@@ -59,8 +67,7 @@ def test_batches_follow_key_text_order(spark):
 
 
 def _model(spark, store):
-    committed = store.committed()
-    return {name: store.table(name, committed) for name in ("agency", "problemcategory", "incident_location", "servicerequest")}
+    return {name: store.table(name) for name in ("agency", "problemcategory", "incident_location", "servicerequest")}
 
 
 def _natural(model):
@@ -90,7 +97,7 @@ def test_same_tables_for_any_batch_size_and_rerun_adds_nothing(spark, base, scra
     stg = _staging(spark, rows)
     results = []
     for size in (2, 100):
-        store = ModelStore(spark, base, os.path.join(scratch, f"model-{size}"))
+        store = LoadTarget(spark, base, os.path.join(scratch, f"model-{size}"))
         progress = load_relational_batches(spark, stg, store, batches=1000, size=size).first()
         assert tuple(progress) == (1, "8", 8, 7)
         again = load_relational_batches(spark, stg, store, batches=5, size=size).first()
@@ -106,7 +113,7 @@ def test_same_tables_for_any_batch_size_and_rerun_adds_nothing(spark, base, scra
 
 def test_new_ids_never_collide_with_stored(spark, base, scratch):
     stg = _staging(spark, [staging_row(str(k), problem=f"P{k}", address=f"{k} ELM ST") for k in range(1, 30)])
-    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    store = LoadTarget(spark, base, os.path.join(scratch, "model"))
     load_relational_batches(spark, stg, store, batches=100, size=7)
     model = _model(spark, store)
     cat_ids = [r[0] for r in model["problemcategory"].select("category_id").collect()]
@@ -118,27 +125,27 @@ def test_new_ids_never_collide_with_stored(spark, base, scratch):
 def test_guard_failure_writes_nothing_and_resume_continues(spark, base, scratch):
     good = [staging_row("1"), staging_row("3")]
     bad = good + [staging_row("5"), staging_row("4x")]  # '4x' is not a plain number
-    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    store = LoadTarget(spark, base, os.path.join(scratch, "model"))
     load_relational_batches(spark, _staging(spark, good), store, batches=10, size=2)
-    before = store.committed()
+    before = store.finished()
     with pytest.raises(BatchRejected) as err:
         load_relational_batches(spark, _staging(spark, bad), store, batches=10, size=2)
     assert err.value.guards["KeyRoundTrip"] == 1
-    assert store.committed() == before
+    assert store.finished() == before
     fixed = good + [staging_row("5"), staging_row("7")]
     assert tuple(load_relational_batches(spark, _staging(spark, fixed), store, batches=10, size=2).first()) == (1, "7", 4, 4)
 
 
 def test_agency_name_conflict_aborts(spark, base, scratch):
     rows = [staging_row("1", agency="AG1", name="Another Name")]
-    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    store = LoadTarget(spark, base, os.path.join(scratch, "model"))
     with pytest.raises(BatchRejected) as err:
         load_relational_batches(spark, _staging(spark, rows), store, batches=1)
     assert err.value.guards["AgencyNameConflicts"] == 1
 
 
 def test_batch_count_must_be_positive(spark, base, scratch):
-    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    store = LoadTarget(spark, base, os.path.join(scratch, "model"))
     for bad in (None, 0, -1):
         with pytest.raises(ValueError):
             load_relational_batches(spark, _staging(spark, [staging_row("1")]), store, batches=bad)
@@ -147,14 +154,14 @@ def test_batch_count_must_be_positive(spark, base, scratch):
 def test_rebuild_equals_batched_load(spark, base, scratch):
     rows = [staging_row(str(k), problem=f"P{k % 3}", address=f"{k % 4} ELM ST") for k in range(1, 12)]
     stg = _staging(spark, rows)
-    batched = ModelStore(spark, base, os.path.join(scratch, "batched"))
+    batched = LoadTarget(spark, base, os.path.join(scratch, "batched"))
     load_relational_batches(spark, stg, batched, batches=100, size=4)
-    single = ModelStore(spark, base, os.path.join(scratch, "single"))
+    single = LoadTarget(spark, base, os.path.join(scratch, "single"))
     inserted = rebuild_model(spark, stg, single)
     assert inserted.count() == 10
     assert inserted.where(F.col("RequestID") == 2).count() == 0
     assert _natural(_model(spark, batched)) == _natural(_model(spark, single))
-    assert tuple(batched.progress_frame().first()) == tuple(single.progress_frame().first())
+    assert batched.progress() == single.progress()
 
 
 @pytest.mark.parametrize("after,size", [("", 1), ("", 7), ("", 999), ("10500000", 2500), ("", 10**9)])
@@ -181,30 +188,57 @@ def test_failed_attempt_stays_invisible_and_retry_loads_once(spark, scratch):
         "load_progress": spark.createDataFrame([(1, "", 0, 0)], PROGRESS_SCHEMA),
     }
     base = Tables(spark, frames=frames)
-    store = ModelStore(spark, base, os.path.join(scratch, "model"))
+    store = LoadTarget(spark, base, os.path.join(scratch, "model"))
     bad = _staging(spark, [staging_row("1"), staging_row("2", problem="Fresh")])
     with pytest.raises(BatchRejected) as err:
         load_relational_batches(spark, bad, store, batches=1)
     assert err.value.guards == {"MappingDifference": 1}
-    assert store.committed() == 0
-    assert store.table("problemcategory", 0).count() == 2
+    assert store.finished() == 0
+    assert store.table("problemcategory").count() == 2
 
     good = _staging(spark, [staging_row("2", problem="Fresh")])
     assert tuple(load_relational_batches(spark, good, store, batches=5).first()) == (1, "2", 1, 1)
-    reread = ModelStore(spark, base, store.target)
-    problems = sorted(r["problem"] for r in reread.table("problemcategory", reread.committed()).collect())
+    reread = LoadTarget(spark, base, store.folder)
+    problems = sorted(r["problem"] for r in reread.table("problemcategory").collect())
     assert problems == ["Fresh", "NOISE", "Noise"]
-    assert reread.table("servicerequest", reread.committed()).count() == 1
-
-
-def test_written_model_serves_as_base_of_the_next_load(spark, base, scratch):
-    from cityline.plans.loader import write_model
-
-    store = ModelStore(spark, base, os.path.join(scratch, "model"))
-    load_relational_batches(spark, _staging(spark, [staging_row("1"), staging_row("3", problem="Fresh")]), store, batches=5)
-    snapshot = os.path.join(scratch, "snapshot")
-    counts = {r["TableName"]: r["TotalRows"] for r in write_model(store, snapshot).collect()}
-    assert counts == {"agency": 2, "problemcategory": 2, "incident_location": 2, "servicerequest": 3, "load_progress": 1}
-    follow_up = ModelStore(spark, Tables(spark, snapshot), os.path.join(scratch, "next"))
-    progress = load_relational_batches(spark, _staging(spark, [staging_row("1"), staging_row("4")]), follow_up, batches=5)
-    assert tuple(progress.first()) == (1, "4", 3, 3)
+    assert reread.table("servicerequest").count() == 1
+
+
+def test_batch_killed_midway_is_loaded_again(spark, base, scratch, monkeypatch):
+    rows = [staging_row(str(k), problem=f"P{k}", address=f"{k} ELM ST") for k in range(1, 7)]
+    whole = LoadTarget(spark, base, os.path.join(scratch, "whole"))
+    load_relational_batches(spark, _staging(spark, rows), whole, batches=9, size=3)
+    stopped = LoadTarget(spark, base, os.path.join(scratch, "stopped"))
+    write = LoadTarget.write
+
+    def dying(self, name, batch_id, frame):
+        if batch_id == 2 and name == "load_progress":
+            raise KeyboardInterrupt
+        write(self, name, batch_id, frame)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(LoadTarget, "write", dying)
+        # The second batch differs from what is loaded later, so whatever it leaves behind would show.
+        load_relational_batches(spark, _staging(spark, rows[:4] + [staging_row("55", problem="Gone")]), stopped, batches=9, size=3)
+    assert stopped.finished() == 1 and stopped.table("servicerequest").count() == 3
+    load_relational_batches(spark, _staging(spark, rows), stopped, batches=9, size=3)
+    assert _natural(_model(spark, stopped)) == _natural(_model(spark, whole))
+
+
+def test_timing_adds_up(spark, base, scratch):
+    target = LoadTarget(spark, base, os.path.join(scratch, "model"))
+    keys = ["1", "10", "10", "2", "3", "4", "5"]  # a repeated key would break a guard, so it is left out of the load
+    load_relational_batches(spark, _staging(spark, [staging_row(k) for k in sorted(set(keys))]), target, batches=9, size=4)
+    rows = [tuple(r) for r in target.batch_timing().orderBy("BatchNo").collect()]
+    assert [r[:5] for r in rows] == [(1, "3", 4, 1, 3), (2, "5", 2, 4, 2)]
+    assert all(r[5] > 0 for r in rows)
+
+
+def test_bounds_keep_copies_together_and_ranges_reach_the_scan(spark, scratch):
+    stg = _staging(spark, [staging_row(k) for k in (" 1", "10", "10", "10", "2 ", "3", "4", "")])
+    write_key_ordered_staging(stg, os.path.join(scratch, "staging"), partitions=3)
+    stored = spark.read.parquet(os.path.join(scratch, "staging"))
+    assert [tuple(r) for r in batch_bounds(stored, "", 2).orderBy("batch").collect()] == [(0, "10"), (1, "3"), (2, "4")]
+    assert [tuple(r) for r in batch_bounds(stored, "10", 2).orderBy("batch").collect()] == [(0, "3"), (1, "4")]
+    plan = stored.where((stored["RequestID_Check"] > "10") & (stored["RequestID_Check"] <= "3"))._jdf.queryExecution().toString()
+    assert "GreaterThan(RequestID_Check,10)" in plan and "LessThanOrEqual(RequestID_Check,3)" in plan

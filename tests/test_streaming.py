@@ -6,7 +6,7 @@ import io
 import os
 
 from cityline.plans import ingest
-from cityline.plans.loader import ModelStore, load_relational_batches
+from cityline.plans.loader import LoadTarget, load_relational_batches
 from cityline.schema import LINES_SCHEMA, AGENCY_SCHEMA, CATEGORY_SCHEMA, LOCATION_SCHEMA, PROGRESS_SCHEMA, REQUEST_SCHEMA, SOURCE_HEADER
 from cityline.sources.catalog import Tables
 from cityline.streaming import deliveries as D
@@ -114,14 +114,14 @@ def test_stream_load_equals_batch_load(spark, scratch):
     files = {"a.csv": _text([_record("2"), _record("10")]), "b.csv": _text([_record("7"), _record("5")])}
     landing = os.path.join(scratch, "landing")
     _deliver(landing, files)
-    stream_store = ModelStore(spark, base, os.path.join(scratch, "stream-model"))
+    stream_store = LoadTarget(spark, base, os.path.join(scratch, "stream-model"))
     D.stream_files_once(spark, landing, D.load_handler(stream_store), os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
     D.stream_files_once(spark, landing, D.load_handler(stream_store), os.path.join(scratch, "ckpt"))
-    streamed = tuple(stream_store.progress_frame().first())
+    streamed = tuple(stream_store.progress().as_frame(spark).first())
 
     t = Tables(spark, frames={"extract_lines": _lines_of(spark, files)})
     staging = ingest.stage_extract_files(spark, t).drop("request_id_check", "source_file", "source_line")
-    batch_store = ModelStore(spark, base, os.path.join(scratch, "batch-model"))
+    batch_store = LoadTarget(spark, base, os.path.join(scratch, "batch-model"))
     batched = tuple(load_relational_batches(spark, staging, batch_store, batches=10).first())
     assert streamed == batched == (1, "7", 4, 3)
 
@@ -129,3 +129,22 @@ def test_stream_load_equals_batch_load(spark, scratch):
 def _lines_of(spark, files):
     rows = [(name, i, line, None) for name, text in files.items() for i, line in enumerate(text.split("\n")[:-1], start=1)]
     return spark.createDataFrame(rows, LINES_SCHEMA)
+
+
+def test_one_file_read_by_several_tasks_gives_the_batch_result(spark, scratch):
+    texts = [_record(str(k), **{"Resolution Description": f"é {k}\n\n\"x\" " * (k % 3)}) for k in range(200)]
+    files = {"big.csv": _text(texts) + "short,record\n", "small.csv": _text([_record("1")])}
+    _deliver(os.path.join(scratch, "landing"), files)
+    seen = []
+
+    def collect(batch, epoch):
+        seen.append((batch.select("file_name", "split").distinct().count(), sorted(tuple(r) for r in D.delivered_lines(batch).drop("arrived_at").collect())))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        D.stream_files_once(spark, os.path.join(scratch, "landing"), collect, os.path.join(scratch, "ckpt"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (splits, lines), = seen
+    assert splits > 10
+    assert lines == sorted(tuple(r) for r in _lines_of(spark, files).drop("arrived_at").collect())
