@@ -1,6 +1,7 @@
 """Web pages and embeddings: exact round trips and brute-force search."""
 
 import hashlib
+import time
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,41 @@ def test_main_text_keeps_articles_inside_forms_and_named_wrappers():
     assert main_text.extract(f"<form><select><option>One<option>Two</select></form><article>{article}</article>") == both
 
 
+def test_main_text_keeps_short_articles():
+    line = "This made-up article has a single paragraph of ninety characters or so, and then one word."
+    assert main_text.extract(f"<div><p>{line}</p><p>Yes.</p></div>") == f"{line}\n\nYes."
+    assert main_text.extract("<p>A page with just this short sentence.</p>") == "A page with just this short sentence."
+    assert main_text.extract("<body>Plain words") == "Plain words"
+    replies = [f"Reply {i}." for i in range(30)]
+    assert main_text.extract(f"<div><p>{line}</p>{''.join(f'<p>{r}</p>' for r in replies)}</div>") == "\n\n".join([line, *replies])
+
+
+def test_main_text_survives_broken_markup():
+    text = PARAGRAPH.strip()
+    for broken in ("<![foo[bar]]>", "<![CDATA[x]]>", "<button>", "<svg><select>", "</div></section></button>", "<!>", "<a name=top>", "<div class>"):
+        assert main_text.extract(f"{broken}<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>") == f"{text}\n\n{text}", broken
+    assert main_text.extract(f"<p>{PARAGRAPH}<button>Like<svg><title>Icon</title></svg></button></p><p>{PARAGRAPH}</p>") == f"{text}\n\n{text}"
+    for odd in ("<![", "<!", "<", "&#xD800;&#99999999999;", "<![x", "</", "<p", "<!--"):
+        main_text.extract(odd)
+
+
+def test_main_text_knows_joined_and_camel_case_names():
+    text = PARAGRAPH.strip()
+    for name in ("class=commentlist", "id=userComments", "class=siteFooter", "id=mainNav", "class='x commentSection'"):
+        assert main_text.extract(f"<div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><div {name}><p>{PARAGRAPH}</p></div>") == f"{text}\n\n{text}", name
+
+
+def test_main_text_reads_long_pages_in_proportional_time():
+    def seconds(n):
+        page = f"<p>{PARAGRAPH}</p><div>Short</div>" * n
+        start = time.process_time()
+        assert main_text.extract(page).count(PARAGRAPH.strip()) == n
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(16000) < 10 * seconds(4000)
+
+
 def test_cut_is_smallest():
     chance = np.random.default_rng(1)
     for _ in range(50):
