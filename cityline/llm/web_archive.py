@@ -1,7 +1,7 @@
 """Write pages as a web archive (WARC) with a two-level capture index, and read them back through it.
 
 Every task writes one archive, a gzip member for each record, and returns where each record lies.
-These captures are sorted by host (its parts reversed), path and id, and written as compressed blocks
+These captures are sorted by host (its parts reversed), path, id and full address, and written as compressed blocks
 of ``BLOCK_LINES`` lines; a sparse directory keeps the first key of each block. A lookup finds the block
 in the directory by binary search, the line in the block likewise, and reads only that range of the archive.
 
@@ -28,8 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_LINES = 3000
+TASK_BYTES = 8_000_000  # compressed records that one task reads back
 LEAST_SHARED = 1000
-CAPTURE = "key string, page string, file string, offset long, length long"
+CAPTURE = "key string, page string, address string, file string, offset long, length long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
@@ -41,6 +42,11 @@ def url_key(url: str | None) -> str:
     return quote(",".join(reversed(host.split("."))) + ")" + rest[cut:], safe="%/?&=,;:+!*'()@$~[]") if rest else ""
 
 
+def _address(url: str | None) -> str:
+    """The whole address in one word; no two addresses have the same."""
+    return "-" if url is None else "=" + quote(url, safe="/?&=,;:+!*'()@$~[]#")
+
+
 def _page() -> Column:
     return F.coalesce(F.col("page_id").cast("string"), F.lit("-"))
 
@@ -75,9 +81,9 @@ def _write_archive(folder: str, stamp: str, batches: Iterator[pd.DataFrame]) ->
             for row in rows.itertuples():
                 data = gzip.compress(_record(row, stamp), 1)
                 out.write(data)
-                found.append((url_key(row.url), row.page, name, at, len(data)))
+                found.append((url_key(row.url), row.page, _address(row.url), name, at, len(data)))
                 at += len(data)
-            yield pd.DataFrame(found, columns=["key", "page", "file", "offset", "length"])
+            yield pd.DataFrame(found, columns=["key", "page", "address", "file", "offset", "length"])
 
 
 def _write_index(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +99,7 @@ def _write_index(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
             at, held = at + len(data), held[BLOCK_LINES:]
 
         for rows in batches:
-            held += [f"{r.key} {r.page} {r.file} {r.offset} {r.length}" for r in rows.itertuples()]
+            held += [f"{r.key} {r.page} {r.address} {r.file} {r.offset} {r.length}" for r in rows.itertuples()]
             while len(held) >= BLOCK_LINES:
                 block()
         if held:
@@ -116,7 +122,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(_page().alias("page"), "url", "html", "digest", "refers_to")
     pages.mapInPandas(partial(_write_archive, f"{folder}/archive", stamp), CAPTURE).write.parquet(f"{folder}/captures")
-    captures = spark.read.parquet(f"{folder}/captures").repartitionByRange("key", "page").sortWithinPartitions("key", "page")
+    order = ["key", "page", "address"]
+    captures = spark.read.parquet(f"{folder}/captures").repartitionByRange(*order).sortWithinPartitions(*order)
     directory = captures.mapInPandas(partial(_write_index, f"{folder}/index"), "first string, file string, offset long, length long")
     directory.write.parquet(f"{folder}/directory")
 
@@ -154,7 +161,7 @@ def _look_up(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     for wanted in batches:
         found = []
         for page, url in zip(wanted["page"], wanted["url"], strict=True):
-            line = f"{url_key(url)} {page}"
+            line = f"{url_key(url)} {page} {_address(url)}"
             number = max(0, bisect.bisect_left(firsts, line) - 1)
             while number < len(firsts) and firsts[number] <= line:
                 block = lines(number)
@@ -178,5 +185,7 @@ def _frame(found: list[tuple]) -> pd.DataFrame:
 def read_captures(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
     """The records of the given ``url`` and ``page_id`` pairs; a pair that was captured twice gives two rows."""
     wanted = wanted.select(_page().alias("page"), "url").distinct()
-    ordered = wanted.repartitionByRange("url", "page").sortWithinPartitions("url", "page")
+    mean = spark.read.parquet(f"{folder}/captures").agg(F.avg("length")).first()[0] or 0
+    parts = 1 + int(wanted.count() * mean / TASK_BYTES)
+    ordered = wanted.repartitionByRange(parts, "url", "page").sortWithinPartitions("url", "page")
     return ordered.mapInPandas(partial(_look_up, folder), RECORD)

@@ -116,6 +116,15 @@ def test_archive_takes_rows_without_id_or_address_and_repeated_rows(spark, scrat
     assert web_archive.read_captures(spark, f"{scratch}/none", frame.limit(0)).count() == 0
 
 
+def test_archive_tells_addresses_apart_that_share_an_index_key(spark, scratch):
+    urls = ["http://a.org/", "https://a.org/", "https://a.org/#top", "https://u@a.org/", "a.org/%20", "a.org/ ", "", "-", None]
+    pages = [(page_id, url, f"{page_id} {url}") for page_id in (1, None) for url in urls]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    web_archive.write_archive(frame, f"{scratch}/schemes")
+    got = web_archive.read_captures(spark, f"{scratch}/schemes", frame).select("page_id", "url", "payload").collect()
+    assert Counter(map(tuple, got)) == Counter((page_id, url, html.encode()) for page_id, url, html in pages)
+
+
 def test_neighbours_equal_brute_force(spark):
     chance = np.random.default_rng(2)
     points = chance.normal(size=(600, 16))
