@@ -5,8 +5,9 @@ name, a cloud access key, a long hexadecimal run). A fourth detector finds strin
 that merely look random: over every candidate string a window slides, per-character
 counts are updated by the one character that enters and the one that leaves, and the
 string is reported when the Shannon entropy of some window reaches the threshold of
-the string's character class. Strings on the allow-list, and strings that a pattern
-already covers, are not reported again.
+the string's character class. Strings of an allowed shape, and strings that a pattern
+already covers, are not reported again. Parts of a string that hold an allowed word
+do not count as random, but the other parts of, say, a path still do.
 
 Positions count code points; an end is exclusive. A null text counts as empty. Texts
 without a finding have empty lists. Every input row gives one output row.
@@ -14,6 +15,7 @@ without a finding have empty lists. Every input row gives one output row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,74 +30,91 @@ KINDS = ("assign", "access", "hex", "entropy")
 # A candidate holds a digit and at least a window of characters that keys are written in.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 FIRST_CODE, CODES = 43, 80  # '+' to 'z'
+CHUNK = 4000
+PACKED = 8  # character counts of 8 bits each that one long holds
 
 # Shapes that look random but are public: identifiers, placeholders, content digests.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|changeme|dummy|test|xxxx|0123456789|abcdefgh",
     r"^(sha1|sha256|sha384|sha512|md5)[-=]",
     r"^[0-9_=+/-]+$",
 )
 
+ALLOWED_PART = r"(?i)[A-Za-z0-9+]*(example|sample|placeholder|changeme|dummy|test|xxxx|0123456789|abcdefgh)[A-Za-z0-9+]*"
+
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """Window length and the entropy, in bits a character, from which a window looks random."""
+    """Window length, at most 127, and the entropy, in bits a character, from which a window looks random."""
 
     window: int = 20
     hex_bits: float = 3.0
     mixed_bits: float = 3.85
 
 
-def _located(text: Column, pattern: str, kind: int, keep=None) -> Column:
-    """Spans of all leftmost non-overlapping matches: the texts between matches give their positions."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    kept = F.transform(found, lambda m: F.lit(True)) if keep is None else keep
-    steps = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), lambda gap: F.char_length(gap)).alias("gap"),
-        F.transform(found, lambda m: F.char_length(m)).alias("len"),
-        kept.alias("keep"),
-    )
-    walked = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-        lambda s, x: F.struct(
-            (s["at"] + x["gap"] + F.coalesce(x["len"], F.lit(0))).alias("at"),
-            F.when(
-                x["keep"],
-                F.concat(
-                    s["spans"],
-                    F.array(
-                        F.struct(
-                            (s["at"] + x["gap"]).alias("start"),
-                            F.lit(kind).alias("kind"),
-                            (s["at"] + x["gap"] + x["len"]).alias("end"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(s["spans"])
-            .alias("spans"),
-        ),
-        lambda s: s["spans"],
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value merged with all before it, by doubling the reach: n values take n log n steps and no list grows."""
+    reaches = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(
+        reaches,
+        values,
+        lambda held, reach: F.transform(held, lambda x, i: F.when(i >= reach, merge(x, F.get(held, i - reach))).otherwise(x)),
     )
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPAN))
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _steps(text: Column, pattern: str) -> Column:
+    """For each leftmost non-overlapping match its length and the way from the end of the match before to its own end."""
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.char_length(gap))
+    sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.char_length(m))
+    steps = F.zip_with(gaps, sizes, lambda gap, size: F.struct(size.alias("size"), (gap + size).alias("way")))
+    return F.when(text.rlike(pattern), F.filter(steps, lambda s: s["size"].isNotNull())).otherwise(F.array().cast("array<struct<size:int,way:int>>"))
+
+
+def _spans(steps: str, kind: int) -> Column:
+    ends = _running(F.transform(steps, lambda s: s["way"]), lambda a, b: a + b)
+    return F.zip_with(
+        steps, ends, lambda s, end: F.struct((end - s["size"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+    ).cast(SPAN)
+
+
+def _chosen(spans: Column, keep: str) -> Column:
+    """The spans whose place in the list ``keep`` holds true.
+
+    Lists are paired, not looked up inside the filter: the optimizer may move the work behind a column to where the
+    column is used once, and inside a filter it would be done again for every span.
+    """
+    paired = F.zip_with(spans, keep, lambda s, k: F.when(k, s))
+    return F.filter(paired, lambda s: s.isNotNull())
 
 
 def _peak_entropy(candidate: Column, window: int) -> Column:
-    """Highest Shannon entropy of any window, from counts updated character by character."""
+    """Highest Shannon entropy of any window, from packed counts updated character by character."""
 
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
+    def word(code: Column) -> Column:
+        return F.floor(code / PACKED)
+
+    def count(words: Column, code: Column) -> Column:
+        return F.call_function("shiftright", F.get(words, word(code).cast("int")), code % PACKED * 8).bitwiseAND(255)
+
+    def one(at: Column, code: Column) -> Column:
+        """What a single character adds to the long at place ``at``."""
+        return F.when(at == word(code), F.call_function("shiftleft", F.lit(1).cast("long"), code % PACKED * 8)).otherwise(F.lit(0).cast("long"))
+
     codes = F.transform(F.split(candidate, ""), lambda ch: F.ascii(ch) - FIRST_CODE)
 
     def slide(state: Column, at: Column) -> Column:
         enters = F.get(state["codes"], at)
         leaves = F.when(at >= window, F.get(state["codes"], at - window)).otherwise(F.lit(-1))
-        more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
+        more, less = count(state["counts"], enters), count(state["counts"], leaves)
         moved = (
             F.when(enters == leaves, F.lit(0.0))
             .when(leaves < 0, weight(more + 1) - weight(more))
@@ -104,10 +123,7 @@ def _peak_entropy(candidate: Column, window: int) -> Column:
         total = state["total"] + moved
         return F.struct(
             state["codes"].alias("codes"),
-            F.transform(
-                state["counts"],
-                lambda c, i: c + F.when(i == enters, 1).otherwise(0) - F.when(i == leaves, 1).otherwise(0),
-            ).alias("counts"),
+            F.transform(state["counts"], lambda held, i: held + one(i, enters) - one(i, leaves)).alias("counts"),
             total.alias("total"),
             F.when(at >= window - 1, F.greatest(state["peak"], F.log2(F.lit(float(window))) - total / window))
             .otherwise(state["peak"])
@@ -116,7 +132,7 @@ def _peak_entropy(candidate: Column, window: int) -> Column:
 
     start = F.struct(
         codes.alias("codes"),
-        F.array_repeat(F.lit(0), CODES).alias("counts"),
+        F.array_repeat(F.lit(0).cast("long"), CODES // PACKED).alias("counts"),
         F.lit(0.0).alias("total"),
         F.lit(0.0).alias("peak"),
     )
@@ -125,11 +141,12 @@ def _peak_entropy(candidate: Column, window: int) -> Column:
 
 def _looks_random(rule: EntropyRule):
     def test(candidate: Column) -> Column:
-        allowed = F.lit(False)
+        allowed = candidate.rlike(HEX_RUN) | candidate.rlike(ACCESS_KEY)  # reported already, so the window need not slide
         for shape in ALLOWED:
             allowed = allowed | candidate.rlike(shape)
+        rest = F.regexp_replace(candidate, ALLOWED_PART, "")
         least = F.when(candidate.rlike("^[0-9a-fA-F]+$"), rule.hex_bits).otherwise(rule.mixed_bits)
-        return F.when(allowed, F.lit(False)).otherwise(_peak_entropy(candidate, rule.window) >= least)
+        return F.when(allowed | (F.char_length(rest) < rule.window), F.lit(False)).otherwise(_peak_entropy(rest, rule.window) >= least)
 
     return test
 
@@ -142,17 +159,27 @@ def find_secrets(docs: DataFrame, text: str = "text", rule: EntropyRule = Entrop
     body = F.coalesce(F.col(text), F.lit(""))
     long_enough = F.transform(F.regexp_extract_all(body, F.lit(ASSIGNMENT), F.lit(2)), lambda v: F.char_length(v) >= ASSIGNED_CHARS)
     candidates = F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0))
+    patterns = (ASSIGNMENT, ACCESS_KEY, HEX_RUN, CANDIDATE)
     found = docs.select(
         F.struct("*").alias("row"),
-        F.array_sort(
-            F.concat(
-                _located(body, ASSIGNMENT, 0, long_enough), _located(body, ACCESS_KEY, 1), _located(body, HEX_RUN, 2)
-            )
-        ).alias("base"),
-        _located(body, CANDIDATE, 3, F.transform(candidates, _looks_random(rule))).alias("random"),
+        *(_steps(body, pattern).alias(kind) for kind, pattern in zip(KINDS, patterns, strict=True)),
+        long_enough.alias("long_enough"),
+        F.transform(candidates, _looks_random(rule)).alias("looks_random"),
     )
-    fresh = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.select("row", "base", F.array_sort(F.concat("base", fresh)).alias("spans"))
+    placed = found.select(
+        "row",
+        F.array_sort(F.concat(_chosen(_spans("assign", 0), "long_enough"), _spans("access", 1), _spans("hex", 2))).alias("base"),
+        _chosen(_spans("entropy", 3), "looks_random").alias("random"),
+    )
+    # Random strings do not overlap each other. So one overlaps a base span only if such a span before it in the list ends
+    # late enough, or the next span starts early enough.
+    merged = placed.select("row", "base", F.array_sort(F.concat("base", "random")).alias("all"))
+    ends = F.transform("all", lambda s: F.when(s["kind"] < 3, s["end"]).otherwise(F.lit(0)))
+    reached = merged.select("row", "base", "all", _running(ends, _larger).alias("reached"))
+    following = F.concat(F.slice("all", 2, F.greatest(F.size("all") - 1, F.lit(0))), F.array(F.lit(None).cast("struct<start:int,kind:int,end:int>")))
+    free = F.zip_with("reached", F.transform(following, lambda s: s["start"]), lambda end, start: F.struct(end.alias("end"), start.alias("next")))
+    fresh = F.zip_with("all", free, lambda s, f: (s["kind"] < 3) | (f["end"] <= s["start"]) & (F.coalesce(f["next"], s["end"]) >= s["end"]))
+    return reached.select("row", "base", "all", fresh.alias("fresh")).select("row", "base", _chosen(F.col("all"), "fresh").alias("spans"))
 
 
 def spelled(spans: str) -> Column:
@@ -172,20 +199,26 @@ def redact_secrets(docs: DataFrame, marker: str = "[secret]", rule: EntropyRule
     """
     found = find_secrets(docs, "text", rule)
     text = F.col("row.text")
-
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], gap, F.lit(marker))).alias("out"),
-        )
-
-    clean = F.aggregate(
+    found = found.select(
+        "row",
         "spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        cut,
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))),
+        _running(F.transform("spans", lambda s: s["end"]), _larger).alias("reached"),
+        F.when(F.size("spans") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))).alias("chunks"),
     )
+
+    def between(start: Column, end: Column) -> Column:
+        """That stretch of the text, from the chunks that it touches: a cut out of the whole text would count from its start."""
+        first = F.floor(start / CHUNK).cast("int")
+        touched = F.slice("chunks", first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+        return F.substring(F.array_join(touched, ""), start - first * CHUNK + 1, end - start)
+
+    def piece(span: Column, i: Column) -> Column:
+        """The text since the findings before, and the marker; nothing for a finding that overlaps them."""
+        at = F.coalesce(F.get("reached", i - 1), F.lit(0))
+        return F.when(span["start"] < at, F.lit("")).otherwise(F.concat(between(at, span["start"]), F.lit(marker)))
+
+    last = between(F.element_at("reached", -1), F.char_length(text))
+    clean = F.concat(F.array_join(F.transform("spans", piece), ""), last)
     changed = found.select("row", F.when(F.size("spans") > 0, clean).alias("clean"))
     kept = {name: F.col("row")[name] for name in docs.columns}
     kept["text"] = F.coalesce("clean", text)
