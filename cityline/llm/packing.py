@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -32,38 +33,46 @@ WINDOW = 4096
 SHARD_TOKENS = 4_000_000
 KEYS = 3
 K1, B = 1.2, 0.75
+COMMON = 8  # tokens in over 1 / COMMON of a shard's documents are kept as a weight for each document
 KNOWN_CHUNKS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Chunks(dict):
-    """Token ids, as bytes, of the stretches between spaces; the vocabulary never joins text across white space.
+    """Token ids, as bytes, of the stretches between spaces, for vocabularies that never join text across white space.
 
-    Chunks seen before are looked up. At ``KNOWN_CHUNKS`` the table starts anew, which bounds memory and changes no result.
+    Stretches seen before are looked up. At ``KNOWN_CHUNKS`` the table starts anew, which bounds memory and changes no result.
     """
 
-    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-    STOPPED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])")
+    WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
+        self.merges = self.tokenizer.model
+        apart = [self._encoded(part) for part in ("of", "The", "end,", "of")]
+        if self._encoded("of The\nend, of") != b"".join(apart):
+            raise ValueError("this tokenizer joins text across white space or gives it tokens of its own")
         self.plain = "end_of_word_suffix" in spec and "Lowercase" in spec
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        whole = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelt = {letter: whole.pre_tokenize_str(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
+
+    def _encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        if self.plain and self.LETTERS.fullmatch(chunk):  # one word: only the merges are left to apply
-            word = chunk.lower()
-            word = word if word.isascii() else self.bytes.pre_tokenize_str(word)[0][0]
-            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-        elif self.plain and (parts := self.STOPPED.fullmatch(chunk)):
-            self[chunk] = found = self[parts[1]] + self[parts[2]]
-            return found
-        else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        self[chunk] = found = np.array(ids, "<u4").tobytes()
+        if not self.plain or not (match := self.WORD.fullmatch(chunk)):
+            found = self._encoded(chunk)
+        elif match[2]:  # marks after a word are tokens of their own
+            found = self[match[1]] + self[match[2]]
+        elif not chunk.islower():
+            found = self[chunk.lower()]
+        else:  # only the merges are left to apply
+            word = chunk if chunk.isascii() else "".join([self.spelt.get(letter, letter) for letter in chunk])
+            found = array("I", [token.id for token in self.merges.tokenize(word)]).tobytes()
+        self[chunk] = found
         return found
 
     def encode(self, text: str) -> bytes:
@@ -78,7 +87,7 @@ def _chunks(spec: str) -> Chunks:
 def _tokenize(spec: str, end_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     chunks, end = _chunks(spec), np.array([end_id], "<u4").tobytes()
     for rows in batches:
-        ids = [np.frombuffer(chunks.encode(text) + end, "<u4") for text in rows["text"]]
+        ids = [np.frombuffer(data + end, "<u4") for data in map(chunks.encode, rows["text"])]
         narrow = [own.astype("<u2").tobytes() if own.max() < 65536 else own.tobytes() for own in ids]
         yield pd.DataFrame({"doc_id": rows["doc_id"], "tokens": [own.size for own in ids], "ids": narrow})
 
@@ -99,17 +108,19 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"token": held, "docs": counts[held]})
 
 
-def lexical_keys(ids: np.ndarray, rarity: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """For each row of ``draws`` one token of the text; two texts agree on it as often as their tokens, weighted by rarity, overlap."""
-    own = np.unique(ids)
-    return own[np.argmin(draws[:, own] / rarity[own] ** 2, axis=1)]
+def lexical_keys(ids: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each row of ``draws`` the text's token with the smallest draw.
+
+    With exponential draws over squared rarity, two texts agree on it as often as their tokens, weighted so, overlap.
+    """
+    return ids[np.argmin(draws.take(ids, axis=1), axis=1)]
 
 
 def _keyed(rarity: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    draws = np.random.default_rng(0).exponential(size=(KEYS, rarity.size))
+    draws = np.random.default_rng(0).exponential(size=(KEYS, rarity.size)) / rarity**2
     place = TaskContext.get().partitionId() << 40
     for rows in batches:
-        keys = [lexical_keys(_ids(data, tokens), rarity, draws) for data, tokens in zip(rows["ids"], rows["tokens"], strict=True)]
+        keys = [lexical_keys(_ids(data, tokens), draws) for data, tokens in zip(rows["ids"], rows["tokens"], strict=True)]
         found = np.array(keys, np.int64).reshape(-1, KEYS)
         yield rows.assign(**{f"key{i}": found[:, i] for i in range(KEYS)}, place=np.arange(place, place + len(rows)))
         place += len(rows)
@@ -128,9 +139,16 @@ def retrieval_order(docs: list[np.ndarray], rarity: np.ndarray, mean_tokens: flo
     term = np.concatenate(terms)
     by_term = np.argsort(term, kind="stable")
     term, owner, weight = term[by_term], np.concatenate(owners)[by_term], np.concatenate(weights)[by_term]
+    found, count = np.unique(term, return_counts=True)
+    common, row = found[count * COMMON > n], np.full(rarity.size, -1)
+    row[common] = np.arange(common.size)
+    often = row[term] >= 0
+    dense = np.zeros((common.size, n))
+    dense[row[term[often]], owner[often]] = weight[often]
+    term, owner, weight = term[~often], owner[~often], weight[~often]
     bounds = np.searchsorted(term, np.arange(rarity.size + 1))
-    indexed = n
     lengths = np.array([ids.size for ids in docs])
+    indexed = np.arange(n)  # the documents in the index; postings hold their places in it
     unused, order, filled, first = np.ones(n, bool), [], 0, 0
     seed = -1
     while len(order) < n:
@@ -142,18 +160,22 @@ def retrieval_order(docs: list[np.ndarray], rarity: np.ndarray, mean_tokens: flo
             order.append(seed)
             filled += int(lengths[seed])
         room = -filled % window
-        if n - len(order) < 0.8 * indexed:  # documents already placed leave the index
-            live = unused[owner]
-            term, owner, weight = term[live], owner[live], weight[live]
-            bounds, indexed = np.searchsorted(term, np.arange(rarity.size + 1)), n - len(order)
-        spans = [slice(bounds[t], bounds[t + 1]) for t in terms[seed]]
-        seed = -1
+        if n - len(order) < 0.8 * indexed.size:  # documents already placed leave the index
+            stay = unused[indexed]
+            live, place = stay[owner], np.cumsum(stay) - 1
+            term, owner, weight = term[live], place[owner[live]], weight[live]
+            bounds, indexed, dense = np.searchsorted(term, np.arange(rarity.size + 1)), indexed[stay], dense.compress(stay, axis=1)
+        asked, seed = terms[seed], -1
         if not room:
             continue
-        scores = np.bincount(np.concatenate([owner[s] for s in spans]), np.concatenate([weight[s] for s in spans]), n)
-        left = np.flatnonzero(unused)
-        ranked = left[np.argsort(-scores[left], kind="stable")]
-        taken = ranked[: np.searchsorted(np.cumsum(lengths[ranked]), room) + 1]
+        rows = row[asked]
+        spans = [slice(bounds[t], bounds[t + 1]) for t in asked[rows < 0]]
+        scores = np.zeros(indexed.size)
+        for i in rows[rows >= 0]:
+            scores += dense[i]
+        if spans:
+            scores += np.bincount(np.concatenate([owner[s] for s in spans]), np.concatenate([weight[s] for s in spans]), indexed.size)
+        taken = _likest(scores, indexed, unused, lengths, room)
         unused[taken] = False
         order += taken.tolist()
         filled += int(lengths[taken].sum())
@@ -162,6 +184,20 @@ def retrieval_order(docs: list[np.ndarray], rarity: np.ndarray, mean_tokens: flo
     return np.array(order)
 
 
+def _likest(scores: np.ndarray, indexed: np.ndarray, unused: np.ndarray, lengths: np.ndarray, room: int) -> np.ndarray:
+    """Unused documents by falling score, then place, up to the one that reaches the end of ``room``."""
+    free = unused[indexed]
+    scores, left = scores[free], indexed[free]
+    best = 64
+    while True:
+        near = np.flatnonzero(scores >= np.partition(scores, -best)[-best]) if best < left.size else np.arange(left.size)
+        ranked = left[near[np.argsort(-scores[near], kind="stable")]]
+        ends = np.cumsum(lengths[ranked])
+        if near.size == left.size or ends[-1] >= room:
+            return ranked[: np.searchsorted(ends, room) + 1]
+        best *= 8
+
+
 def _pieces(ids: np.ndarray, docs: list[np.ndarray], order: np.ndarray, window: int, first_sequence: int) -> pd.DataFrame:
     ends = np.cumsum([docs[i].size for i in order])
     total = int(ends[-1])
