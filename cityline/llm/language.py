@@ -120,9 +120,13 @@ def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel | None:
     Rows are chosen by a hash of ``doc_id``, so the sample is the same however the table is stored.
     """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
-    langs = max(1, known.select("lang").distinct().count())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(2, sample_rows // langs))
+    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    share = max(2, sample_rows // max(1, counts.count()))
+    hashed = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(counts, "lang")
+    # About three times the share pass by their hash alone, so no task ranks a whole language.
+    hashed = hashed.where((F.col("hash") / 2.0**64 + 0.5) * F.col("rows") <= 3 * share + 50)
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = hashed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share)
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     rows = sample.select("text", "lang").mapInPandas(_featured, "lang string, x binary").where("x is not null").toPandas()
     if rows.empty:

@@ -24,6 +24,7 @@ SAMPLE = 8000
 LIST_ROWS = 400
 MOST_LISTS = 512
 BLOCK_ROWS = 20_000
+QUERY_ROWS = 5_000
 COLUMNS = 16
 STRICTNESS = 3.0
 
@@ -111,7 +112,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     """
     spark, base = vectors.sparkSession, work_dir(vectors.sparkSession, "nearest")
     vectors = vectors.where(usable("vector") & F.col("vec_id").isNotNull()).withColumn("asks", F.coalesce(is_query, F.lit(False)))
-    common = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    lengths = vectors.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), F.count_if("asks").alias("queries"))
+    common = lengths.orderBy(F.desc("count"), "n").first()
     result = "query_id long, rank int, vec_id long, score double"
     if common is None:
         return spark.createDataFrame([], result)
@@ -135,7 +137,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     def scan(asked: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         return _scan(lists, k + 1, asked, some)
 
-    found = queries.groupBy("list", "part").cogroup(listed.groupBy("list", "part")).applyInPandas(scan, "query_id long, ids array<long>, score double")
+    # Queries, too, are dealt into blocks: every block of them meets every part of the lists that it visits.
+    blocks = common["queries"] // QUERY_ROWS + 1
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    listed = listed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    task = ["list", "part", "block"]
+    found = queries.groupBy(*task).cogroup(listed.groupBy(*task)).applyInPandas(scan, "query_id long, ids array<long>, score double")
     answers = found.select("query_id", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     answers = answers.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)

@@ -147,3 +147,27 @@ def test_neighbours_equal_brute_force(spark):
     assert right >= 0.9 * 5 * len(got)
     assert [v for v, _ in got[600]] == [3, 601, 602, 603, 604]
     assert nearest.nearest_neighbours(frame.limit(0), frame["vec_id"] >= 0).count() == 0
+
+
+def test_neighbours_over_many_lists_and_blocks(spark, monkeypatch):
+    """Clustered vectors in a dozen lists, with stored rows and queries dealt over several tasks each."""
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 40)
+    fitted = []
+    monkeypatch.setattr(nearest, "Lists", lambda *given, make=nearest.Lists: fitted.append(make(*given)) or fitted[-1])
+    chance = np.random.default_rng(8)
+    held = chance.normal(size=(30, 24))[chance.integers(0, 30, 4800)] + 0.5 * chance.normal(size=(4800, 24))
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(held.tolist())], "vec_id long, vector array<double>")
+    got = {}
+    for row in nearest.nearest_neighbours(frame, frame["vec_id"] % 50 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(row["query_id"], []).append(row["vec_id"])
+    assert len(fitted[0].centres) >= 10 > fitted[0].visits
+    unit = held / np.linalg.norm(held, axis=1, keepdims=True)
+    assert sorted(got) == list(range(0, 4800, 50))
+    right = 0
+    for query, found in got.items():
+        scores = unit @ unit[query]
+        scores[query] = -2
+        assert len(set(found)) == 5
+        right += len(set(found) & set(np.argsort(-scores)[:5].tolist()))
+    assert right >= 0.9 * 5 * len(got)
