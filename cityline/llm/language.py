@@ -122,7 +122,7 @@ def train(labelled: DataFrame, sample_rows: int = 2000) -> LanguageModel | None:
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
     counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
     share = max(2, sample_rows // max(1, counts.count()))
-    hashed = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(counts, "lang")
+    hashed = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(F.broadcast(counts), "lang")  # one row for each language
     # About three times the share pass by their hash alone, so no task ranks a whole language.
     hashed = hashed.where((F.col("hash") / 2.0**64 + 0.5) * F.col("rows") <= 3 * share + 50)
     order = Window.partitionBy("lang").orderBy("hash", "doc_id")
