@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -32,6 +33,8 @@ from cityline.llm.shingles import mix, together, word_hashes
 from cityline.session import work_dir
 
 BUCKET_BYTES = 4_000_000  # text whose stripes merge in one task
+FRAME_ELEMENTS = 200_000  # elements of stripes that leave a task at once, about
+PARTS = 64  # of a language's phrases, ranked apart before the last ranking
 _PIECE_END, _APART = np.zeros(256, bool), np.zeros(256, bool)
 _PIECE_END[list(b".,;:!?\n\x0b\x0c\r")] = True
 _APART[list(b" \t")] = True
@@ -94,28 +97,47 @@ def _stripes(buckets: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
             bucket = (own % np.uint64(buckets)).astype(np.int32)
             order = bucket.argsort(kind="stable")
             spelled, counts = table["word"].to_numpy(object)[order], table["f"].to_numpy(np.int64)[order]
-            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
-            for start, end in zip(edges[:-1], edges[1:], strict=True):
-                cut = order[start:end]
-                yield _row(lang, 0, bucket[cut[0]], own[cut], own[:0], own[:0], counts[start:end], b" ".join(spelled[start:end]))
+            yield from _parts(lang, 0, bucket[order], own[order], own[:0], counts, spelled)
             pairs = np.flatnonzero(joined)
             triples = pairs[joined[pairs + 1]] if pairs.size else pairs
-            for size, at, prefix in ((1, pairs, words[pairs]), (2, triples, both(words[triples], words[triples + 1]))):
+            for size, at in ((1, pairs), (2, triples)):
+                if not at.size:
+                    continue
+                prefix = words[at] if size == 1 else both(words[at], words[at + 1])
                 prefix, following, counts = merged(prefix, words[at + size], np.ones(at.size, np.int64))
                 bucket = (mix(prefix + (following >> np.uint64(54))) % np.uint64(buckets)).astype(np.int32)
                 order = bucket.argsort(kind="stable")
-                edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets)) if order.size else order
-                for start, end in zip(edges[:-1], edges[1:], strict=True):
-                    cut = order[start:end]
-                    stripe = np.flatnonzero(np.diff(prefix[cut], prepend=~prefix[cut[0]]))
-                    lengths = np.diff(stripe, append=cut.size)
-                    yield _row(lang, size, bucket[cut[0]], prefix[cut[stripe]], lengths, following[cut], counts[cut], b"")
-
-
-def _row(lang: str, size: int, bucket: int, prefixes: np.ndarray, lengths: np.ndarray, nexts: np.ndarray, counts: np.ndarray, words: bytes) -> pd.DataFrame:
-    parts = prefixes.tobytes(), lengths.astype(np.uint32).tobytes(), nexts.tobytes(), counts.astype(np.uint32).tobytes(), words
-    names = "prefixes", "lengths", "nexts", "counts", "words"
-    return pd.DataFrame({"lang": [lang], "size": [size], "bucket": [int(bucket)], **{n: [p] for n, p in zip(names, parts, strict=True)}})
+                yield from _parts(lang, size, bucket[order], prefix[order], following[order], counts[order])
+
+
+def _parts(
+    lang: str, size: int, bucket: np.ndarray, prefixes: np.ndarray, nexts: np.ndarray, counts: np.ndarray, words: np.ndarray | None = None
+) -> Iterator[pd.DataFrame]:
+    """One row for each run of equal ``bucket``, many to a frame: the frames grow in number with the elements, not with the buckets."""
+    edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), bucket.size)
+    starts = np.arange(bucket.size)
+    if size:  # elements with one prefix share it
+        starts = starts[(np.diff(bucket, prepend=-1) != 0) | (np.diff(prefixes, prepend=~prefixes[0]) != 0)]
+        prefixes = prefixes[starts]
+    lengths = np.diff(starts, append=bucket.size).astype(np.uint32) if size else np.zeros(0, np.uint32)
+    counts = counts.astype(np.uint32)
+    stripes = np.searchsorted(starts, edges)
+    step = 1 + (edges.size - 1) * FRAME_ELEMENTS // bucket.size
+    for at in range(0, edges.size - 1, step):
+        here = list(pairwise(edges[at : at + step + 1].tolist()))
+        there = list(pairwise(stripes[at : at + step + 1].tolist()))
+        yield pd.DataFrame(
+            {
+                "lang": lang,
+                "size": size,
+                "bucket": bucket[edges[at : at + len(here)]],
+                "prefixes": [prefixes[i:j].tobytes() for i, j in there],
+                "lengths": [lengths[i:j].tobytes() for i, j in there],
+                "nexts": [nexts[i:j].tobytes() for i, j in here],
+                "counts": [counts[i:j].tobytes() for i, j in here],
+                "words": [b"" if words is None else b" ".join(words[i:j]) for i, j in here],
+            }
+        )
 
 
 _SENT = "lang string, size int, bucket int, prefixes binary, lengths binary, nexts binary, counts binary, words binary"
@@ -203,7 +225,10 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, percent: in
         F.when(late["score"] < early["score"], late).otherwise(early).alias("cut"),
     )
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = twos.union(threes).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # The best of each part are chosen first, so that one task ranks few phrases of a frequent language.
+    found = twos.union(threes).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    for group in (["lang", "part"], ["lang"]):
+        found = found.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= most)
     totals = counts.where("size = -1").groupBy("lang").agg(F.sum("f").alias("n"))
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return found.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cityline.llm import collocations
@@ -58,3 +59,12 @@ def test_merging_keeps_elements_with_equal_keys_apart():
     got = [part.tolist() for part in collocations.merged(prefixes, nexts, np.ones(500, np.int64))]
     assert len(got[0]) == len(want)
     assert {(p, n): c for p, n, c in zip(*got, strict=True)} == want
+
+
+def test_parts_of_stripes_leave_a_task_together():
+    words = [f"w{k}" for k in range(400)]
+    rows = pd.DataFrame({"lang": ["en", "fr"], "text": [" ".join(words)] * 2})
+    frames = list(collocations._stripes(50, iter([rows])))  # words, pairs and triples of each language
+    assert [(frame["lang"].iloc[0], frame["size"].iloc[0]) for frame in frames] == [(lang, size) for lang in ("en", "fr") for size in (0, 1, 2)]
+    assert all(frame["bucket"].is_unique for frame in frames)
+    assert [sum(map(len, frame["counts"])) // 4 for frame in frames] == [400, 399, 398] * 2
