@@ -242,3 +242,14 @@ def test_bounds_keep_copies_together_and_ranges_reach_the_scan(spark, scratch):
     assert [tuple(r) for r in batch_bounds(stored, "10", 2).orderBy("batch").collect()] == [(0, "3"), (1, "4")]
     plan = stored.where((stored["RequestID_Check"] > "10") & (stored["RequestID_Check"] <= "3"))._jdf.queryExecution().toString()
     assert "GreaterThan(RequestID_Check,10)" in plan and "LessThanOrEqual(RequestID_Check,3)" in plan
+
+
+def test_further_batches_take_few_jobs(spark, base, scratch):
+    stg = _staging(spark, [staging_row(str(k), problem=f"P{k}", address=f"{k} ELM ST") for k in range(1, 7)])
+    jobs = []
+    for size in (3, 1):  # two batches, then six
+        spark.sparkContext.setJobGroup(f"size-{size}", "load")
+        load_relational_batches(spark, stg, LoadTarget(spark, base, os.path.join(scratch, f"size-{size}")), batches=9, size=size)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"size-{size}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] - jobs[0] <= 4 * 12
