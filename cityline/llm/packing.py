@@ -22,6 +22,8 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,8 @@ SHARD_TOKENS = 4_000_000
 KEYS = 3
 K1, B = 1.2, 0.75
 COMMON = 8  # tokens in over 1 / COMMON of a shard's documents are kept as a weight for each document
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 600_000
+TEXT_BYTES = 12_000_000  # texts tokenized at once
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -55,28 +58,55 @@ class Chunks(dict):
             raise ValueError("this tokenizer joins text across white space or gives it tokens of its own")
         self.plain = "end_of_word_suffix" in spec and "Lowercase" in spec
         whole = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.spelt = {letter: whole.pre_tokenize_str(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
+        self.spelt = {ord(letter): whole.pre_tokenize_str(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
 
     def _encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
+        return self._keep(chunk, self._encoded(chunk))
+
+    def _keep(self, chunk: str, ids: bytes) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
+        self[chunk] = ids
+        return ids
+
+    def _looked_up(self, chunk: str) -> bytes:
         if not self.plain or not (match := self.WORD.fullmatch(chunk)):
-            found = self._encoded(chunk)
-        elif match[2]:  # marks after a word are tokens of their own
-            found = self[match[1]] + self[match[2]]
-        elif not chunk.islower():
-            found = self[chunk.lower()]
-        else:  # only the merges are left to apply
-            word = chunk if chunk.isascii() else "".join([self.spelt.get(letter, letter) for letter in chunk])
-            found = array("I", [token.id for token in self.merges.tokenize(word)]).tobytes()
-        self[chunk] = found
-        return found
+            return self[chunk]
+        word, marks = match.groups()
+        word = word.lower()
+        ids = self.get(word)
+        if ids is None:  # only the merges are left to apply
+            spelt = word if word.isascii() else word.translate(self.spelt)
+            ids = self._keep(word, array("I", [token.id for token in self.merges.tokenize(spelt)]).tobytes())
+        return ids + self[marks] if marks else ids  # marks after a word are tokens of their own
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """Token ids of each text. What the texts repeat is looked up once."""
+        data, ends = _spaced(texts)
+        cuts = np.concatenate(([0], np.flatnonzero(data == 32) + 1))
+        coded = pa.Array.from_buffers(pa.large_binary(), cuts.size - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        different = coded.dictionary.buffers()[2].to_pybytes().decode().split(" ")[: len(coded.dictionary)]
+        ids = pa.array(map(self._looked_up, different), pa.large_binary()).take(coded.indices)
+        _, bounds, joined = ids.buffers()
+        ends = np.frombuffer(bounds, np.int64)[np.searchsorted(cuts, ends)].tolist()
+        for start, end in zip([0, *ends], ends, strict=False):
+            yield joined[start:end].to_pybytes() if end > start else b""
+
+
+def _spaced(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes in one array, each text with a space after it and for every newline, and where each text ends."""
+    joined = pc.binary_join_element_wise(texts.cast(pa.large_binary()), *pa.array([b" ", b""], pa.large_binary()))
+    _, bounds, data = joined.buffers()
+    ends = np.frombuffer(bounds, np.int64)[1 : len(joined) + 1]
+    data = np.frombuffer(data, np.uint8)[: ends[-1]].copy()
+    data[data == 10] = 32
+    return data, ends
 
 
 @lru_cache(maxsize=1)
@@ -84,23 +114,36 @@ def _chunks(spec: str) -> Chunks:
     return Chunks(spec)
 
 
-def _tokenize(spec: str, end_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _tokenize(spec: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks, end = _chunks(spec), np.array([end_id], "<u4").tobytes()
-    for rows in batches:
-        ids = [np.frombuffer(data + end, "<u4") for data in map(chunks.encode, rows["text"])]
-        narrow = [own.astype("<u2").tobytes() if own.max() < 65536 else own.tobytes() for own in ids]
-        yield pd.DataFrame({"doc_id": rows["doc_id"], "tokens": [own.size for own in ids], "ids": narrow})
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(sizes)], strict=True):
+            rows = batch.slice(start, stop - start)
+            ids = [np.frombuffer(data + end, "<u4") for data in chunks.encode_all(rows["text"])]
+            narrow = [own.astype("<u2").tobytes() if own.max() < 65536 else own.tobytes() for own in ids]
+            columns = [rows["doc_id"], pa.array([own.size for own in ids], pa.int64()), pa.array(narrow, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tokens", "ids"])
 
 
 def _ids(data: bytes, tokens: int) -> np.ndarray:
     return np.frombuffer(data, "<u2" if len(data) == 2 * tokens else "<u4")
 
 
+def _different(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in order, and how often each occurs; a stable sort of short integers takes linear time."""
+    ordered = np.sort(ids, kind="stable")
+    first = np.concatenate(([0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [ids.size]))
+    return ordered[first[:-1]], np.diff(first)
+
+
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    _chunks.cache_clear()  # tokenizing is done, and its table would take up the worker's memory from here on
     counts = np.zeros(65536, np.int64)
     for rows in batches:
         for data, tokens in zip(rows["ids"], rows["tokens"], strict=True):
-            own = np.unique(_ids(data, tokens))
+            own, _ = _different(_ids(data, tokens))
             if own[-1] >= counts.size:
                 counts = np.concatenate((counts, np.zeros(int(own[-1]) + 1, np.int64)))
             counts[own] += 1
@@ -131,7 +174,7 @@ def retrieval_order(docs: list[np.ndarray], rarity: np.ndarray, mean_tokens: flo
     n = len(docs)
     terms, owners, weights = [], [], []
     for i, ids in enumerate(docs):
-        own, times = np.unique(ids, return_counts=True)
+        own, times = _different(ids)
         weight = rarity[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * ids.size / mean_tokens))
         terms.append(own)
         owners.append(np.full(own.size, i))
@@ -257,8 +300,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     spark, base = docs.sparkSession, work_dir(docs.sparkSession, "packing")
     with open(tokenizer, encoding="utf-8") as file:
         spec = file.read()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tokenized = texts.mapInPandas(partial(_tokenize, spec, end_id), "doc_id long, tokens long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    tokenized = texts.mapInArrow(partial(_tokenize, spec, end_id), "doc_id long, tokens long, ids binary")
     tokenized.write.parquet(f"{base}/tokens")
     stored = spark.read.parquet(f"{base}/tokens")
     total, tokens = stored.agg(F.count("*"), F.sum("tokens")).first()
