@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cityline.plans.batch import typed_with_source
 from cityline.plans.ingest import write_key_ordered_staging
 from cityline.plans.loader import (
     BatchRejected,
@@ -253,3 +254,10 @@ def test_further_batches_take_few_jobs(spark, base, scratch):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"size-{size}")))
     spark.sparkContext.setJobGroup("", "")
     assert jobs[1] - jobs[0] <= 4 * 12
+
+
+def test_parsing_staged_text_is_not_left_to_the_interpreter(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    typed = typed_with_source(_staging(spark, [staging_row("1")]))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+    assert typed.count() == 1
